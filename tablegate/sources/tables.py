@@ -17,10 +17,22 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream: every Parquet file that lands in it is a new input.
 
-    The schema is taken from the table as it is now, since file streams need a declared schema.
+    A table stored as a folder of part files streams that folder; a table stored as one
+    file streams the tables folder filtered to that file name.  The schema is taken from
+    the table as it is now, since file streams need a declared schema.
     """
+    path = table_path(tables, name)
     schema = read_table(spark, tables, name).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables, name))
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -200,13 +200,22 @@ def cleanse_order_lines_parity(spark: SparkSession, tables: str) -> DataFrame:
 def apply_deliveries(judged_rows: DataFrame, root: str) -> None:
     """Merge deliveries into the zones under ``root``: each file keeps only its latest delivery.
 
-    Within the input only each file's latest delivery is written; dynamic partition
-    overwrite replaces that file's folders, and readers drop whatever an older delivery
-    left in a zone the new one has no rows for.  Applying a delivery again, or the same
-    deliveries in other groupings, leaves the same zones.
+    Within the input only each file's latest delivery counts, and only if it is not older
+    than the delivery the zones already hold for that file.  Dynamic partition overwrite
+    replaces that file's folders; readers drop whatever an older delivery left in a zone
+    the new one has no rows for.  Applying a delivery again, or the same deliveries in
+    other groupings, leaves the same zones.
     """
     newest = deliveries.latest_deliveries(judged_rows)
-    write_zones(newest, root, partition_by=("source_key",), dynamic=True)
+    spark = judged_rows.sparkSession
+    schema = _zone_schema(judged_rows)
+    held = read_zones(spark, root, schema).groupBy("source_key").agg(F.max("landed_at").alias("_held"))
+    # One row per file; checkpointed so the write does not read the folders it replaces.
+    held = held.checkpoint(eager=True)
+    fresh = (newest.join(held, "source_key", "left")
+             .where(F.col("_held").isNull() | (F.col("landed_at") >= F.col("_held")))
+             .drop("_held"))
+    write_zones(fresh, root, partition_by=("source_key",), dynamic=True)
 
 
 def reload_redelivered_files(spark: SparkSession, tables: str) -> DataFrame:

@@ -30,8 +30,21 @@ def verdict_column(contract: Contract) -> Column:
     return verdict([c for _, c in rule_checks(contract)])
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row-per-row generator, so later filters stay above it.
+
+    Catalyst pushes a filter beneath a projection by inlining the projected expressions
+    into the predicate.  For a filter on a verdict over conformed columns, that copies
+    every conversion (each with its own regular expressions) into the filter, several
+    times for range rules, and the projection then converts again.  Filters cannot be
+    pushed through a generator, so behind this fence each conversion runs once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns]))))
+
+
 def with_verdict(df: DataFrame, contract: Contract, name: str = "verdict") -> DataFrame:
-    return df.withColumn(name, verdict_column(contract))
+    """Add the verdict, computed once per row, behind a fence so it can be filtered on cheaply."""
+    return fence(df.withColumn(name, verdict_column(contract)))
 
 
 def with_checks(df: DataFrame, contract: Contract, rules: Sequence[Rule] | None = None) -> DataFrame:
@@ -54,23 +67,22 @@ def with_zone(df: DataFrame, contract: Contract, on_unknown: str = "reject") ->
     original split on ``p`` and ``~p`` did."""
     out = df.withColumn("zone", zone_column(verdict_column(contract), on_unknown))
     if on_unknown == "drop":
-        out = out.where(F.col("zone").isNotNull())
+        out = fence(out).where(F.col("zone").isNotNull())
     return out
 
 
 def accepted(df: DataFrame, contract: Contract) -> DataFrame:
-    return df.where(verdict_column(contract))
+    return with_verdict(df, contract, "_verdict").where(F.col("_verdict")).drop("_verdict")
 
 
 def rejected(df: DataFrame, contract: Contract, on_unknown: str = "reject") -> DataFrame:
-    v = verdict_column(contract)
-    if on_unknown == "reject":
-        return df.where(~F.coalesce(v, F.lit(False)))
-    return df.where(~v)
+    v = F.col("_verdict")
+    keep = ~F.coalesce(v, F.lit(False)) if on_unknown == "reject" else ~v
+    return with_verdict(df, contract, "_verdict").where(keep).drop("_verdict")
 
 
 def unknown(df: DataFrame, contract: Contract) -> DataFrame:
-    return df.where(verdict_column(contract).isNull())
+    return with_verdict(df, contract, "_verdict").where(F.col("_verdict").isNull()).drop("_verdict")
 
 
 def rule_ids_where(checks: list[tuple[Rule, Column]], want_null: bool) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablegate.operators import correlation, distribution, frequency, profile, sketches
 from tablegate.operators.columns import categorical_columns, column_kinds as kinds_of, numeric_columns, present, q
 from tablegate.plans import order_lines
+from tablegate.session import new_work_dir
 from tablegate.sources.tables import read_table
 
 # The categorical columns examined in the exploration notebook, in its order.
@@ -35,9 +36,15 @@ def extract(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def accepted_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Accepted conformed order lines restricted to the 21 contract columns."""
-    rows = order_lines.accepted_order_lines(spark, tables)
-    return rows.drop(*order_lines.META)
+    """Accepted conformed order lines restricted to the 21 contract columns.
+
+    The clean zone is written once to the shared folder and profiled from there, so the
+    several passes of a profile read columnar Parquet instead of conforming again.
+    """
+    rows = order_lines.accepted_order_lines(spark, tables).drop(*order_lines.META)
+    path = new_work_dir(spark, "clean-zone")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 # --- extract ---------------------------------------------------------------------

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, StringType
+from pyspark.sql.types import StructType
 
 from tablegate.contract import Contract, load_contract
 from tablegate.operators import audit, deliveries
 from tablegate.operators.conform import conform, rename_by_position
-from tablegate.operators.judge import (accepted, rejected, rule_checks, rule_ids_where, unknown,
+from tablegate.operators.judge import (accepted, fence, rejected, rule_checks, rule_ids_where, unknown,
                                        verdict_column, with_zone)
 from tablegate.operators.zones import read_latest, read_zones, write_zones
 from tablegate.session import new_work_dir
@@ -38,10 +38,6 @@ def conformed(spark: SparkSession, tables: str, contract: Contract | None = None
     return conform(standardized(spark, tables, contract), contract, keep=META)
 
 
-def conformed_schema(df: DataFrame) -> StructType:
-    return df.schema
-
-
 # --- conform and judge -------------------------------------------------------
 
 def rename_by_position_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,10 +86,11 @@ def reject_reasons(spark: SparkSession, tables: str) -> DataFrame:
     std = standardized(spark, tables, contract).withColumn("raw", F.array(*contract.names))
     rows = conform(std, contract, keep=(*META, "raw"))
     checks = rule_checks(contract)
-    v = verdict_column(contract)
-    return rows.where(~F.coalesce(v, F.lit(False))).select(
-        *META, rule_ids_where(checks, want_null=False).alias("failed_rules"),
-        rule_ids_where(checks, want_null=True).alias("unknown_rules"), "raw")
+    judged_rows = fence(rows.select(*META, "raw", verdict_column(contract).alias("_verdict"),
+                                    rule_ids_where(checks, want_null=False).alias("failed_rules"),
+                                    rule_ids_where(checks, want_null=True).alias("unknown_rules")))
+    return judged_rows.where(~F.coalesce(F.col("_verdict"), F.lit(False))).select(
+        *META, "failed_rules", "unknown_rules", "raw")
 
 
 # --- counts --------------------------------------------------------------------

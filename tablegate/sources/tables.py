@@ -9,9 +9,33 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
+# Bytes of Parquet per task below which splitting a scan further is not worth a shuffle.
+SPREAD_BYTES = 256 * 1024
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read table ``name`` from the folder ``tables`` (one Parquet dataset per table)."""
-    return spark.read.parquet(table_path(tables, name))
+    """Read table ``name`` from the folder ``tables`` (one Parquet dataset per table).
+
+    Parquet splits only at row groups, so a table stored as a few large row groups
+    scans in a few tasks however many cores there are.  When a table's scan has
+    fewer tasks than the cluster's default parallelism and holds enough bytes to keep
+    more busy, its rows are spread round-robin over that many tasks; large tables
+    already scan in many more tasks than that and are read as they are.
+    """
+    df = spark.read.parquet(table_path(tables, name))
+    parallelism = spark.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits >= parallelism:
+        return df
+    target = min(parallelism, _size(spark, table_path(tables, name)) // SPREAD_BYTES)
+    return df.repartition(int(target)) if target > splits else df
+
+
+def _size(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
 
 
 def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -22,7 +46,7 @@ def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trig
     the table as it is now, since file streams need a declared schema.
     """
     path = table_path(tables, name)
-    schema = read_table(spark, tables, name).schema
+    schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -21,8 +21,10 @@ from tablegate.session import path_exists
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str, partition_by: Sequence[str] = ()) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch_id").parquet(path))
 
 

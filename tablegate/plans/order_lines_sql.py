@@ -129,3 +129,137 @@ LATEST_DELIVERY_PER_FILE = """
 SELECT * FROM order_lines o
 WHERE landed_at = (SELECT max(landed_at) FROM order_lines i WHERE i.source_key = o.source_key)
 """
+
+
+# --- audits ---------------------------------------------------------------------------
+
+# Column conversions as SQL expressions over a raw text column ``x``.
+_INT = ("CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+(\\.[0-9]*)?') "
+        "THEN try_cast(regexp_extract(trim({x}), '^[+-]?[0-9]+') AS INTEGER) END")
+_DOUBLE = ("CASE WHEN regexp_full_match(trim({x}), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+           "THEN try_cast(trim({x}) AS DOUBLE) "
+           "WHEN regexp_full_match(lower(trim({x})), '[+-]?nan|\\+?inf(inity)?|-inf(inity)?') THEN 0 END")
+_DATE = ("CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+         "THEN try_strptime({x}, '%m/%d/%Y')::DATE END")
+_TYPED = {"row_id": _INT, "quantity": _INT, "sales": _DOUBLE, "discount": _DOUBLE, "profit": _DOUBLE,
+          "order_date": _DATE, "ship_date": _DATE}
+_TEXT_COLUMNS = ("row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name",
+                 "segment", "country", "city", "state", "postal_code", "region", "product_id", "category",
+                 "sub_category", "product_name", "sales", "quantity", "discount", "profit")
+
+CAST_FAILURES = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS raw_value, count(*) AS n FROM order_lines "
+    f"WHERE {c} IS NOT NULL AND {c} <> '' AND ({_TYPED[c].format(x=c)}) IS NULL GROUP BY {c}"
+    for c in _TYPED)
+
+# Domains of the enforced domain rules: column -> allowed values.
+_DOMAINS = {"ship_mode": ("Second Class", "Standard Class", "First Class", "Same Day"),
+            "region": ("South", "West", "Central", "East"),
+            "category": ("Furniture", "Office Supplies", "Technology")}
+
+
+def _near(c: str) -> str:
+    cases = " ".join(f"WHEN lower(trim(value)) = '{a.lower()}' THEN '{a}'" for a in _DOMAINS[c])
+    return f"CASE {cases} END"
+
+
+DOMAIN_VIOLATIONS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, value, count(*) AS n, {_near(c)} AS near FROM "
+    f"(SELECT nullif({c}, '') AS value FROM order_lines) WHERE value IS NOT NULL AND value NOT IN "
+    f"({', '.join(repr(a) for a in _DOMAINS[c])}) GROUP BY value"
+    for c in _DOMAINS)
+
+_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+           "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+NULL_TOKEN_AUDIT = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS token, count(*) AS n FROM order_lines "
+    f"WHERE {c} IS NULL OR {c} IN ({', '.join(repr(t) for t in _TOKENS)}) GROUP BY {c}"
+    for c in _TEXT_COLUMNS)
+
+_ALL_COLUMNS = ("source_key", "line_no", "landed_at") + _TEXT_COLUMNS
+
+NULL_SUMMARY = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS pos, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"{'count(*) FILTER (WHERE ' + c + " = '')" if c in _TEXT_COLUMNS or c == 'source_key' else '0'} AS empty, "
+    f"round_even((count(*) - count({c})) * 100.0 / count(*), 2) AS null_pct FROM order_lines"
+    for i, c in enumerate(_ALL_COLUMNS))
+
+_RULE_UNION = " UNION ALL ".join(f"SELECT source_key, landed_at, 'R{i}' AS rule_id, {i} AS seq, r{i} AS ok FROM j"
+                                 for i in range(1, 19))
+
+RULE_FAILURES_BY_FILE = f"""
+WITH j AS ({CHECKED_ORDER_LINES}), u AS ({_RULE_UNION})
+SELECT source_key, rule_id, count(*) FILTER (WHERE NOT ok) AS failed, count(*) FILTER (WHERE ok IS NULL) AS unknown
+FROM u GROUP BY ALL HAVING count(*) FILTER (WHERE ok IS NULL OR NOT ok) > 0
+"""
+
+QUALITY_SCORECARD_BY_FILE = f"""
+WITH j AS ({CHECKED_ORDER_LINES}),
+d AS (SELECT source_key, landed_at, count(*) AS rows, count(*) FILTER (WHERE {_VERDICT}) AS accepted
+      FROM j GROUP BY ALL),
+u AS ({_RULE_UNION}),
+f AS (SELECT source_key, landed_at, rule_id, seq, count(*) FILTER (WHERE NOT ok) AS failed FROM u GROUP BY ALL),
+w AS (SELECT source_key, landed_at, rule_id, failed,
+        row_number() OVER (PARTITION BY source_key, landed_at ORDER BY failed DESC, seq) AS k
+      FROM f WHERE failed > 0)
+SELECT d.source_key, d.landed_at, rows, accepted, round_even(accepted / rows, 4) AS accept_rate,
+  w.rule_id AS worst_rule, coalesce(w.failed, 0) AS worst_failed
+FROM d LEFT JOIN w ON d.source_key = w.source_key AND d.landed_at = w.landed_at AND w.k = 1
+"""
+
+NOTED_RULE_VIOLATIONS = f"""
+WITH a AS ({ACCEPTED_ORDER_LINES}),
+u AS (SELECT 'U1' AS rule_id, 'segment' AS column_name,
+        segment IN ('Consumer', 'Corporate', 'Home Office') AS ok FROM a
+      UNION ALL
+      SELECT 'U2', 'sub_category', sub_category IN ('Bookcases', 'Chairs', 'Tables', 'Furnishings', 'Labels',
+        'Storage', 'Art', 'Binders', 'Appliances', 'Paper', 'Envelopes', 'Fasteners', 'Supplies', 'Phones',
+        'Accessories', 'Machines', 'Copiers') FROM a)
+SELECT rule_id, column_name, count(*) FILTER (WHERE NOT ok) AS failed, count(*) FILTER (WHERE ok IS NULL) AS unknown,
+  count(*) FILTER (WHERE ok) AS passed
+FROM u GROUP BY ALL
+"""
+
+_DISTINCT_LINES = "SELECT DISTINCT * FROM order_lines"
+_DIFFS = " OR ".join(f"l.{c} IS DISTINCT FROM e.{c}" for c in _TEXT_COLUMNS)
+
+REDELIVERY_CHANGES = f"""
+WITH lines AS ({_DISTINCT_LINES}),
+d AS (SELECT DISTINCT source_key, landed_at FROM order_lines),
+p AS (SELECT source_key, landed_at,
+        lag(landed_at) OVER (PARTITION BY source_key ORDER BY landed_at) AS previous_landed_at FROM d),
+pairs AS (SELECT * FROM p WHERE previous_landed_at IS NOT NULL),
+l AS (SELECT pairs.source_key, pairs.landed_at, pairs.previous_landed_at, lines.* EXCLUDE (source_key, landed_at)
+      FROM pairs JOIN lines ON lines.source_key = pairs.source_key AND lines.landed_at = pairs.landed_at),
+e AS (SELECT pairs.source_key, pairs.landed_at, pairs.previous_landed_at, lines.* EXCLUDE (source_key, landed_at)
+      FROM pairs JOIN lines ON lines.source_key = pairs.source_key AND lines.landed_at = pairs.previous_landed_at)
+SELECT pairs.source_key, pairs.landed_at, pairs.previous_landed_at,
+  (SELECT count(*) FROM e WHERE e.source_key = pairs.source_key AND e.landed_at = pairs.landed_at
+     AND e.line_no NOT IN (SELECT line_no FROM l WHERE l.source_key = e.source_key AND l.landed_at = e.landed_at))
+     AS dropped,
+  (SELECT count(*) FROM l WHERE l.source_key = pairs.source_key AND l.landed_at = pairs.landed_at
+     AND l.line_no NOT IN (SELECT line_no FROM e WHERE e.source_key = l.source_key AND e.landed_at = l.landed_at))
+     AS added,
+  (SELECT count(*) FROM l JOIN e USING (source_key, landed_at, line_no)
+     WHERE l.source_key = pairs.source_key AND l.landed_at = pairs.landed_at AND ({_DIFFS})) AS changed,
+  (SELECT count(*) FROM l JOIN e USING (source_key, landed_at, line_no)
+     WHERE l.source_key = pairs.source_key AND l.landed_at = pairs.landed_at AND NOT ({_DIFFS})) AS same
+FROM pairs
+"""
+
+REJECT_REASONS = f"""
+WITH j AS ({CHECKED_ORDER_LINES}),
+r AS (SELECT source_key, line_no, landed_at, {_VERDICT} AS verdict,
+        list_filter([{", ".join(f"CASE WHEN NOT r{i} THEN 'R{i}' END" for i in range(1, 19))}], lambda x: x IS NOT NULL)
+          AS failed_rules,
+        list_filter([{", ".join(f"CASE WHEN r{i} IS NULL THEN 'R{i}' END" for i in range(1, 19))}],
+          lambda x: x IS NOT NULL) AS unknown_rules,
+        row_number() OVER (PARTITION BY source_key, line_no, landed_at) AS copy
+      FROM j),
+o AS (SELECT *, row_number() OVER (PARTITION BY source_key, line_no, landed_at) AS copy FROM order_lines)
+SELECT r.source_key, r.line_no, r.landed_at, failed_rules, unknown_rules,
+  [{", ".join(f"o.{c}" for c in _TEXT_COLUMNS)}] AS raw
+FROM r JOIN o USING (source_key, line_no, landed_at, copy)
+WHERE NOT coalesce(verdict, false)
+"""

@@ -48,3 +48,26 @@ def con(scale):
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
 def test_job_matches_reference_sql(spark, scale, con, job, sql):
     assert_same(job(spark, tables(scale)), con, sql)
+
+
+AUDITS = [
+    (order_lines.cast_failures, order_lines_sql.CAST_FAILURES),
+    (order_lines.domain_violations, order_lines_sql.DOMAIN_VIOLATIONS),
+    (order_lines.null_token_audit, order_lines_sql.NULL_TOKEN_AUDIT),
+    (order_lines.null_summary, order_lines_sql.NULL_SUMMARY),
+    (order_lines.rule_failures_by_file, order_lines_sql.RULE_FAILURES_BY_FILE),
+    (order_lines.quality_scorecard_by_file, order_lines_sql.QUALITY_SCORECARD_BY_FILE),
+    (order_lines.noted_rule_violations, order_lines_sql.NOTED_RULE_VIOLATIONS),
+    (order_lines.reject_reasons, order_lines_sql.REJECT_REASONS),
+]
+
+
+@pytest.mark.parametrize("job,sql", AUDITS, ids=[j.__name__ for j, _ in AUDITS])
+def test_audit_matches_reference_sql(spark, scale, con, job, sql):
+    assert_same(job(spark, tables(scale)), con, sql)
+
+
+def test_redelivery_changes_match_reference_sql(spark):
+    # Only the largest table set re-delivers files.
+    assert_same(order_lines.redelivery_changes(spark, tables("sf0.1")), duck(tables("sf0.1")),
+                order_lines_sql.REDELIVERY_CHANGES)

@@ -168,6 +168,14 @@ def suggest_contract_rules(spark: SparkSession, tables: str, max_domain: int = 2
 
 # --- clean zone ----------------------------------------------------------------------
 
+def column_profile_rejected(spark: SparkSession, tables: str) -> DataFrame:
+    """Profile of the reject zone (rejected and unknown-verdict lines): which columns drive rejections."""
+    rows = order_lines.rejected_order_lines(spark, tables).drop(*order_lines.META)
+    path = new_work_dir(spark, "reject-zone")
+    rows.write.parquet(path)
+    return profile.profile(spark.read.schema(rows.schema).parquet(path))
+
+
 def column_profile_accepted(spark: SparkSession, tables: str) -> DataFrame:
     return profile.profile(accepted_rows(spark, tables))
 

@@ -150,6 +150,22 @@ def null_summary(spark: SparkSession, tables: str) -> DataFrame:
     return audit.null_summary(raw_lines(spark, tables))
 
 
+LATE_AFTER_DAYS = 90
+
+
+def late_order_lines(spark: SparkSession, tables: str, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Lines that landed more than ``days`` days after their order date, with the lag in days.
+
+    Late lines change numbers already reported for their order period; the lag comes from
+    the conformed order date and the landing time, so lines without a valid order date
+    are not listed.  Repeated lines stay repeated.
+    """
+    rows = conformed(spark, tables)
+    lag = F.datediff(F.to_date(F.col("landed_at")), F.col("order_date"))
+    return (rows.select(*META, "order_id", "order_date", lag.alias("lag_days"))
+            .where(F.col("lag_days") > F.lit(days)))
+
+
 # --- deliveries ----------------------------------------------------------------
 
 def duplicate_order_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -263,3 +263,20 @@ SELECT r.source_key, r.line_no, r.landed_at, failed_rules, unknown_rules,
 FROM r JOIN o USING (source_key, line_no, landed_at, copy)
 WHERE NOT coalesce(verdict, false)
 """
+
+_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ("source_key", "landed_at", "line_no") + _TEXT_COLUMNS)
+
+SPLIT_PREVIEW = f"""
+WITH j AS ({CHECKED_ORDER_LINES}),
+z AS (SELECT * EXCLUDE ({", ".join(f"r{i}" for i in range(1, 19))}),
+        CASE WHEN {_VERDICT} THEN 'accepted' ELSE 'rejected' END AS zone FROM j),
+p AS (SELECT *, row_number() OVER (PARTITION BY zone ORDER BY {_ORDER}) AS pos FROM z)
+SELECT zone, pos::INT AS pos, source_key, line_no, landed_at, {", ".join(_TEXT_COLUMNS)}
+FROM p WHERE (zone = 'accepted' AND pos <= 10) OR (zone = 'rejected' AND pos <= 50)
+"""
+
+LATE_ORDER_LINES = f"""
+WITH c AS ({CONFORMED_ORDER_LINES})
+SELECT source_key, line_no, landed_at, order_id, order_date, datediff('day', order_date, landed_at::DATE) AS lag_days
+FROM c WHERE datediff('day', order_date, landed_at::DATE) > 90
+"""

@@ -14,7 +14,7 @@ BODIES = {
     "plain.csv": "a,b,c\n1,2,3\n4,5,6\n",
     "quoted.csv": 'a,b,c\n"x, y","say ""hi""","line\nbreak"\n"",,z\n',
     "crlf.csv": "a,b,c\r\n1,2,3\r\n\r\n4,5,6",
-    "bom.csv": "﻿a,b,c\n1,2,3\n",
+    "bom.csv": "\ufeffa,b,c\n1,2,3\n",
     "short_long.csv": "a,b,c\n1,2\n1,2,3,4\n1\n",
     "header_only.csv": "a,b,c\n",
     "blanks.csv": "a,b,c\n 1 , 2,3 \n\n\n7,8,9\n",
@@ -25,7 +25,7 @@ BODIES = {
 
 
 def python_records(body):
-    if body.startswith("﻿"):
+    if body.startswith("\ufeff"):
         body = body[1:]
     rows = [r for r in csv.reader(io.StringIO(body, newline="")) if r]
     return rows

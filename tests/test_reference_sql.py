@@ -59,6 +59,8 @@ AUDITS = [
     (order_lines.quality_scorecard_by_file, order_lines_sql.QUALITY_SCORECARD_BY_FILE),
     (order_lines.noted_rule_violations, order_lines_sql.NOTED_RULE_VIOLATIONS),
     (order_lines.reject_reasons, order_lines_sql.REJECT_REASONS),
+    (order_lines.split_preview, order_lines_sql.SPLIT_PREVIEW),
+    (order_lines.late_order_lines, order_lines_sql.LATE_ORDER_LINES),
 ]
 
 

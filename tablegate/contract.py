@@ -102,7 +102,27 @@ def contract_from_frames(field_specs: DataFrame, rule_catalog: Optional[DataFram
     return Contract(tuple(fields), tuple(rules))
 
 
+_LOADED: dict = {}
+
+
+def _version(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getFileStatus(p)
+    return (st.getModificationTime(), int(fs.getContentSummary(p).getLength()))
+
+
 def load_contract(spark: SparkSession, tables: str) -> Contract:
-    """Read ``field_specs`` and ``rule_catalog`` from a folder of Parquet tables."""
-    return contract_from_frames(read_table(spark, tables, "field_specs"),
-                                read_table(spark, tables, "rule_catalog"))
+    """Read ``field_specs`` and ``rule_catalog`` from a folder of Parquet tables.
+
+    The contract is kept per catalog version (modification time and size of both tables),
+    so jobs of one application read the catalogs once until they change.
+    """
+    from tablegate.sources.tables import table_path
+    key = (spark.sparkContext.applicationId, tables,
+           _version(spark, table_path(tables, "field_specs")), _version(spark, table_path(tables, "rule_catalog")))
+    if key not in _LOADED:
+        _LOADED[key] = contract_from_frames(read_table(spark, tables, "field_specs"),
+                                            read_table(spark, tables, "rule_catalog"))
+    return _LOADED[key]

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.stats import round_half_even, sample_kurtosis, sample_skewness
-from tablegate.operators.columns import (column_names_frame, is_integral, kind_of, numeric_columns, present, q,
-                                         typed_value_counts)
+from tablegate.operators.columns import column_names_frame, kind_of, numeric_columns, present, typed_value_counts
 from tablegate.operators.ranking import cumulative
 
 
@@ -27,8 +26,13 @@ def exact_medians(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     names = column_names_frame(df, columns).select("column_name")
     if not columns:
         return names.select("column_name", F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("double").alias("median"))
-    counts = typed_value_counts(df, columns)
-    freq = counts.select("column_name", F.coalesce(F.col("whole").cast("double"), F.col("num")).alias("v"), "n")
+    return medians_from_counts(typed_value_counts(df, columns), names)
+
+
+def medians_from_counts(counts: DataFrame, names: DataFrame) -> DataFrame:
+    """Exact medians from a (column_name, whole, num, txt, n) frequency table of numeric columns."""
+    freq = (counts.where(F.col("whole").isNotNull() | F.col("num").isNotNull())
+            .select("column_name", F.coalesce(F.col("whole").cast("double"), F.col("num")).alias("v"), "n"))
     ranked = cumulative(freq, "column_name", "v", "n")
     sizes = freq.groupBy("column_name").agg(F.sum("n").alias("total"))
     # 1-based ranks of the middle value(s): equal when the count is odd.
@@ -55,13 +59,16 @@ def column_modes(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     then is the value written as text; doubles keep a fraction digit (82486.0).
     """
     columns = list(df.columns) if columns is None else list(columns)
-    counts = typed_value_counts(df, columns)
+    names = column_names_frame(df, columns).select("column_name")
+    return modes_from_counts(typed_value_counts(df, columns), names)
+
+
+def modes_from_counts(counts: DataFrame, names: DataFrame) -> DataFrame:
     best = counts.groupBy("column_name").agg(
         F.min_by(F.struct("whole", "num", "txt", "n"),
                  F.struct((-F.col("n")).alias("neg_n"), "whole", "num", "txt")).alias("_m"))
     text = F.coalesce(F.col("_m.whole").cast("string"), F.col("_m.num").cast("string"), F.col("_m.txt"))
     modes = best.select("column_name", text.alias("mode"), F.col("_m.n").alias("mode_count"))
-    names = column_names_frame(df, columns).select("column_name")
     return (names.join(modes, "column_name", "left")
             .select("column_name", "mode", F.coalesce("mode_count", F.lit(0).cast("bigint")).alias("mode_count")))
 
@@ -112,8 +119,13 @@ def profile(df: DataFrame, decimals: int = 2) -> DataFrame:
             stats = [none.alias(k) for k in ("mean", "min", "max", "skewness", "kurtosis", "stddev")]
         items.append(F.struct(*common, *stats))
     base = row.select(F.inline(F.array(*items)))
-    medians = exact_medians(df).select("column_name", r(F.col("median")).alias("median"))
-    modes = column_modes(df).select("column_name", "mode")
+    # One frequency table feeds both the modes (all columns) and the medians (numeric ones).
+    counts = typed_value_counts(df)
+    numeric = numeric_columns(df)
+    medians = (medians_from_counts(counts, column_names_frame(df, numeric).select("column_name"))
+               .select("column_name", r(F.col("median")).alias("median")))
+    modes = modes_from_counts(counts, column_names_frame(df, df.columns).select("column_name")).select(
+        "column_name", "mode")
     out = base.join(F.broadcast(medians), "column_name", "left").join(F.broadcast(modes), "column_name", "left")
     return out.select("column_name", "pos", "dtype", "n", "nulls", "null_pct", "mean", "median", "mode",
                       "min", "max", "skewness", "kurtosis", "stddev")

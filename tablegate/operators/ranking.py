@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TARGET_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 20_000
+MAX_BUCKETS = 100_000
 
 
 def cumulative(df: DataFrame, group: str, order: str, weight: str | None = None,
-               target_rows: int = TARGET_ROWS_PER_BUCKET) -> DataFrame:
+               target_rows: int | None = None) -> DataFrame:
     """Add ``rank_hi`` (running sum of ``weight``, or row count, through this row in ``order``
     within ``group``) and ``rank_lo = rank_hi - weight``.  ``order`` must be unique per group."""
     w: Column = F.col(weight) if weight else F.lit(1).cast("bigint")
+    target_rows = target_rows or TARGET_ROWS_PER_BUCKET
     total = df.count()
     buckets = max(1, min(MAX_BUCKETS, math.ceil(total / target_rows)))
     if buckets == 1:

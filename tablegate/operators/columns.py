@@ -6,8 +6,8 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DoubleType, FloatType, IntegralType, NumericType, StringType,
-                               StructField, StructType, IntegerType, LongType)
+from pyspark.sql.types import (BooleanType, DoubleType, FloatType, IntegerType, IntegralType, NumericType, StringType,
+                               StructField, StructType)
 
 
 def q(name: str) -> Column:
@@ -35,10 +35,6 @@ def is_float(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
 
 
-def is_integral(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, IntegralType)
-
-
 def present(df: DataFrame, name: str) -> Column:
     """The value, NULL when missing; NaN counts as missing in floating-point columns."""
     c = q(name)

@@ -40,7 +40,3 @@ def conform(df: DataFrame, contract: Contract, keep: Sequence[str] = ()) -> Data
     return df.select(*[_col(k) for k in keep],
                      *[convert(_col(f.name), f.data_type, f.date_format).alias(f.name)
                        for f in contract.fields])
-
-
-def conformed_schema_ddl(contract: Contract) -> str:
-    return ", ".join(f"`{f.name}` {f.data_type}" for f in contract.fields)

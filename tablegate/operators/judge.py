@@ -16,10 +16,6 @@ REJECTED = "rejected"
 ON_UNKNOWN = ("reject", "drop")
 
 
-def check_column(rule: Rule) -> str:
-    return f"_check_{rule.rule_id}"
-
-
 def rule_checks(contract: Contract, rules: Sequence[Rule] | None = None) -> list[tuple[Rule, Column]]:
     """(rule, boolean column) for each rule, in combination order; enforced rules by default."""
     rules = contract.enforced if rules is None else rules
@@ -47,11 +43,6 @@ def with_verdict(df: DataFrame, contract: Contract, name: str = "verdict") -> Da
     return fence(df.withColumn(name, verdict_column(contract)))
 
 
-def with_checks(df: DataFrame, contract: Contract, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """Add one boolean column per rule (named by ``check_column``)."""
-    return df.select("*", *[c.alias(check_column(r)) for r, c in rule_checks(contract, rules)])
-
-
 def zone_column(v: Column, on_unknown: str = "reject") -> Column:
     """'accepted' for TRUE, 'rejected' for FALSE; unknown is rejected, or NULL (dropped) for parity."""
     if on_unknown not in ON_UNKNOWN:

@@ -61,7 +61,9 @@ def event_driven_cleanse(spark: SparkSession, tables: str) -> DataFrame:
     files = landed(spark, tables)
     runs = event_runs(arrivals.routes(events(spark, tables)), files)
     survivors = arrivals.final_contents(runs).select("path", "zone", "file_key", "landed_at")
-    rows = judged_files(files, contract)
+    # Only deliveries whose output survives are parsed; the survivor list has one row per path.
+    needed = files.join(survivors.select("file_key", "landed_at").distinct(), ["file_key", "landed_at"], "left_semi")
+    rows = judged_files(needed, contract)
     out = (rows.join(survivors, ["file_key", "landed_at", "zone"])
            .select("path", "file_key", "landed_at", *contract.names, "zone"))
     root = new_work_dir(spark, "event-runs")

@@ -280,3 +280,52 @@ WITH c AS ({CONFORMED_ORDER_LINES})
 SELECT source_key, line_no, landed_at, order_id, order_date, datediff('day', order_date, landed_at::DATE) AS lag_days
 FROM c WHERE datediff('day', order_date, landed_at::DATE) > 90
 """
+
+RENAME_BY_POSITION = "SELECT * FROM order_lines"
+
+_RULES = ", ".join(f"r{i}" for i in range(1, 19))
+
+REJECTED_ORDER_LINES_PARITY = f"""
+WITH j AS ({CHECKED_ORDER_LINES})
+SELECT * EXCLUDE ({_RULES}) FROM j WHERE NOT ({_VERDICT})
+"""
+
+CLEANSE_ORDER_LINES = f"""
+WITH j AS ({CHECKED_ORDER_LINES})
+SELECT * EXCLUDE ({_RULES}), CASE WHEN {_VERDICT} THEN 'accepted' ELSE 'rejected' END AS zone FROM j
+"""
+
+CLEANSE_ORDER_LINES_PARITY = f"""
+WITH j AS ({CHECKED_ORDER_LINES})
+SELECT * EXCLUDE ({_RULES}), CASE WHEN {_VERDICT} THEN 'accepted' ELSE 'rejected' END AS zone FROM j
+WHERE ({_VERDICT}) IS NOT NULL
+"""
+
+RELOAD_REDELIVERED_FILES = f"""
+WITH z AS ({CLEANSE_ORDER_LINES})
+SELECT * FROM z WHERE landed_at = (SELECT max(landed_at) FROM order_lines o WHERE o.source_key = z.source_key)
+"""
+
+STREAM_VERDICT_COUNTS_BY_FILE = f"""
+WITH j AS ({CHECKED_ORDER_LINES}), v AS (SELECT source_key, landed_at, {_VERDICT} AS verdict FROM j)
+SELECT source_key, landed_at, count(*) AS rows, count(*) FILTER (WHERE verdict) AS accepted,
+  count(*) FILTER (WHERE NOT verdict) AS rejected, count(*) FILTER (WHERE verdict IS NULL) AS lost
+FROM v GROUP BY ALL
+"""
+
+STREAM_VALUE_FREQUENCIES = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n FROM order_lines WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c in ("ship_mode", "segment", "region", "category", "sub_category"))
+
+ROUTE_OBJECT_EVENTS = r"""
+WITH f AS (SELECT notification_id, records[1] AS r FROM object_events WHERE len(records) > 0),
+q AS (SELECT notification_id, r.bucket AS bucket, r.object_key AS k FROM f
+      WHERE starts_with(r.event_name, 'ObjectCreated:') AND starts_with(r.object_key, 'bronce/orders/')
+        AND ends_with(r.object_key, '.csv')),
+p AS (SELECT notification_id, bucket, k, regexp_extract(k, '^(.*/)', 1) AS folder,
+        replace(regexp_extract(k, '([^/]*)$', 1), '.csv', '') AS stem FROM q)
+SELECT notification_id, 's3://' || bucket || '/' || k AS input_path,
+  's3://' || bucket || '/' || regexp_replace(folder, 'bronce/', 'silver/') || stem || '/' AS accepted_path,
+  's3://' || bucket || '/' || regexp_replace(folder, 'bronce/', 'reject/') || stem || '/' AS reject_path
+FROM p
+"""

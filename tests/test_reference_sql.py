@@ -4,7 +4,7 @@ import pytest
 
 from conftest import tables
 from oracle import assert_same, duck
-from tablegate.plans import exploration, exploration_sql, order_lines, order_lines_sql
+from tablegate.plans import arrivals, exploration, exploration_sql, order_lines, order_lines_sql, streams
 
 PAIRS = [
     (order_lines.conformed_order_lines, order_lines_sql.CONFORMED_ORDER_LINES),
@@ -61,6 +61,17 @@ AUDITS = [
     (order_lines.reject_reasons, order_lines_sql.REJECT_REASONS),
     (order_lines.split_preview, order_lines_sql.SPLIT_PREVIEW),
     (order_lines.late_order_lines, order_lines_sql.LATE_ORDER_LINES),
+    (order_lines.rename_by_position_job, order_lines_sql.RENAME_BY_POSITION),
+    (order_lines.rejected_order_lines_parity, order_lines_sql.REJECTED_ORDER_LINES_PARITY),
+    (order_lines.cleanse_order_lines, order_lines_sql.CLEANSE_ORDER_LINES),
+    (order_lines.cleanse_order_lines_parity, order_lines_sql.CLEANSE_ORDER_LINES_PARITY),
+    (order_lines.reload_redelivered_files, order_lines_sql.RELOAD_REDELIVERED_FILES),
+    (streams.stream_upsert_by_file, order_lines_sql.RELOAD_REDELIVERED_FILES),
+    (streams.stream_verdict_counts_by_file, order_lines_sql.STREAM_VERDICT_COUNTS_BY_FILE),
+    (streams.stream_value_frequencies, order_lines_sql.STREAM_VALUE_FREQUENCIES),
+    (streams.stream_rule_failure_counts, order_lines_sql.RULE_FAILURE_COUNTS),
+    (arrivals.route_object_events, order_lines_sql.ROUTE_OBJECT_EVENTS),
+    (streams.stream_route_events, order_lines_sql.ROUTE_OBJECT_EVENTS),
 ]
 
 

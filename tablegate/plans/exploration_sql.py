@@ -137,3 +137,33 @@ TARGET_PAIRS = _union(
 COLUMN_KINDS = _union(
     f"SELECT '{c}' AS column_name, {i + 1} AS pos, '{t}' AS dtype, "
     f"'{'categorical' if t == 'string' else 'numeric'}' AS kind" for i, (c, t) in enumerate(STORE_COLUMNS))
+
+CORRELATION_MATRIX_SQUARE = (
+    "SELECT col_a AS column_name, "
+    + ", ".join(f"max(r) FILTER (WHERE col_b = '{c}') AS {c}" for c in NUMERIC)
+    + f" FROM ({CORRELATION_PAIRS}) GROUP BY col_a")
+
+_DISTINCT_EXAMINED = _union(
+    f"SELECT '{c}' AS column_name, 'distinct' AS section, 1 AS pos, NULL::VARCHAR AS value, "
+    f"count(DISTINCT {c}) AS n FROM store_extract" for c in EXAMINED)
+
+CATEGORICAL_REPORT = f"""
+{_DISTINCT_EXAMINED}
+UNION ALL SELECT column_name, 'first', pos, value, NULL FROM ({FIRST_DISTINCT_VALUES})
+UNION ALL SELECT column_name, 'top', rank, value, n FROM ({TOP_VALUES})
+UNION ALL SELECT column_name, 'bottom', rank, value, n FROM ({BOTTOM_VALUES})
+"""
+
+_DOMAIN_PARTS = _union(
+    f"SELECT '{c}' AS column_name, 'domain' AS check_kind, list_sort(list(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL)) AS allowed, "
+    f"NULL::DOUBLE AS lower, NULL::DOUBLE AS upper FROM store_extract HAVING count(DISTINCT {c}) BETWEEN 1 AND 20"
+    for c in TEXT)
+_RANGE_PARTS = _union(
+    f"SELECT '{c}' AS column_name, 'range' AS check_kind, NULL::VARCHAR[] AS allowed, min(x) AS lower, "
+    f"max(x) AS upper FROM (SELECT {c}::DOUBLE AS x FROM store_extract WHERE ({_value(c)}) IS NOT NULL "
+    f"AND lower({c}::VARCHAR) NOT LIKE '%inf%') HAVING count(x) > 0" for c in NUMERIC)
+_REQUIRED_PARTS = _union(
+    f"SELECT '{c}' AS column_name, 'required' AS check_kind, NULL::VARCHAR[] AS allowed, NULL::DOUBLE AS lower, "
+    f"NULL::DOUBLE AS upper FROM store_extract HAVING count({_value(c)}) = count(*)" for c, _ in STORE_COLUMNS)
+
+SUGGEST_CONTRACT_RULES = f"{_DOMAIN_PARTS}\nUNION ALL\n{_RANGE_PARTS}\nUNION ALL\n{_REQUIRED_PARTS}"

@@ -32,6 +32,9 @@ PAIRS = [
     (exploration.correlation_threshold, exploration_sql.CORRELATION_THRESHOLD),
     (exploration.index_series, exploration_sql.INDEX_SERIES),
     (exploration.target_pairs, exploration_sql.TARGET_PAIRS),
+    (exploration.correlation_matrix_square, exploration_sql.CORRELATION_MATRIX_SQUARE),
+    (exploration.categorical_report, exploration_sql.CATEGORICAL_REPORT),
+    (exploration.suggest_contract_rules, exploration_sql.SUGGEST_CONTRACT_RULES),
 ]
 
 

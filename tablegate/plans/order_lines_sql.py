@@ -277,7 +277,7 @@ FROM p WHERE (zone = 'accepted' AND pos <= 10) OR (zone = 'rejected' AND pos <=
 
 LATE_ORDER_LINES = f"""
 WITH c AS ({CONFORMED_ORDER_LINES})
-SELECT source_key, line_no, landed_at, order_id, order_date, datediff('day', order_date, landed_at::DATE) AS lag_days
+SELECT source_key, line_no, landed_at, order_id, order_date, datediff('day', order_date, landed_at::DATE)::INTEGER AS lag_days
 FROM c WHERE datediff('day', order_date, landed_at::DATE) > 90
 """
 

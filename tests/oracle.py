@@ -39,7 +39,24 @@ def rows_of_sql(con, sql: str) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall())
 
 
+_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+          "TIMESTAMP": "timestamp", "BOOLEAN": "boolean", "VARCHAR[]": "array<string>"}
+
+
+def spark_types(df) -> list:
+    out = []
+    for f in df.schema.fields:
+        t = f.dataType.simpleString()
+        out.append("timestamp" if t == "timestamp_ntz" else t)
+    return out
+
+
+def sql_types(con, sql: str) -> list:
+    return [_TYPES.get(str(t), str(t)) for t in con.sql(sql).types]
+
+
 def assert_same(df, con, sql: str) -> None:
+    assert spark_types(df) == sql_types(con, sql), (spark_types(df), sql_types(con, sql))
     got, want = rows_of_spark(df), rows_of_sql(con, sql)
     if got != want:
         extra = list((got - want).items())[:5]

@@ -119,12 +119,12 @@ def profile(df: DataFrame, decimals: int = 2) -> DataFrame:
             stats = [none.alias(k) for k in ("mean", "min", "max", "skewness", "kurtosis", "stddev")]
         items.append(F.struct(*common, *stats))
     base = row.select(F.inline(F.array(*items)))
-    # One frequency table feeds both the modes (all columns) and the medians (numeric ones).
-    counts = typed_value_counts(df)
+    # The median's rank search runs over numeric values only; modes need every column.
     numeric = numeric_columns(df)
-    medians = (medians_from_counts(counts, column_names_frame(df, numeric).select("column_name"))
+    medians = (medians_from_counts(typed_value_counts(df, numeric), column_names_frame(df, numeric)
+                                   .select("column_name"))
                .select("column_name", r(F.col("median")).alias("median")))
-    modes = modes_from_counts(counts, column_names_frame(df, df.columns).select("column_name")).select(
+    modes = modes_from_counts(typed_value_counts(df), column_names_frame(df, df.columns).select("column_name")).select(
         "column_name", "mode")
     out = base.join(F.broadcast(medians), "column_name", "left").join(F.broadcast(modes), "column_name", "left")
     return out.select("column_name", "pos", "dtype", "n", "nulls", "null_pct", "mean", "median", "mode",

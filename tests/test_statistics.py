@@ -149,3 +149,9 @@ def test_target_pairs_drop_missing(spark):
     got = sorted(tuple(r) for r in target_pairs(df, "y", ["a"], key="id").collect())
     assert got == [("a", 1, 1.0, 2.0)]
     assert not math.isnan(got[0][3])
+
+
+def test_profile_without_numeric_columns(spark):
+    df = spark.createDataFrame([("a",), ("b",), ("a",)], "t string")
+    p = profile(df).first().asDict()
+    assert (p["mode"], p["n"], p["median"], p["mean"]) == ("a", 3, None, None)

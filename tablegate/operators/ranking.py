@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablegate.session import shared_root
+
 TARGET_ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 100_000
 
@@ -32,6 +34,7 @@ def cumulative(df: DataFrame, group: str, order: str, weight: str | None = None,
                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         out = df.withColumn("rank_hi", running)
         return out.withColumn("rank_lo", F.col("rank_hi") - w)
+    shared_root(df.sparkSession)
     ranged = (df.repartitionByRange(buckets, F.col(group), F.col(order))
               .withColumn("_bucket", F.spark_partition_id())
               .checkpoint(eager=True))

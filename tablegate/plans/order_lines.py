@@ -18,7 +18,7 @@ from tablegate.operators.conform import conform, rename_by_position
 from tablegate.operators.judge import (accepted, fence, rejected, rule_checks, rule_ids_where, unknown,
                                        verdict_column, with_zone)
 from tablegate.operators.zones import read_latest, read_zones, write_zones
-from tablegate.session import new_work_dir
+from tablegate.session import new_work_dir, shared_root
 from tablegate.sources.tables import read_table
 
 META = ("source_key", "line_no", "landed_at")
@@ -222,6 +222,7 @@ def apply_deliveries(judged_rows: DataFrame, root: str) -> None:
     newest = deliveries.latest_deliveries(judged_rows)
     spark = judged_rows.sparkSession
     schema = _zone_schema(judged_rows)
+    shared_root(spark)
     held = read_zones(spark, root, schema).groupBy("source_key").agg(F.max("landed_at").alias("_held"))
     # One row per file; checkpointed so the write does not read the folders it replaces.
     held = held.checkpoint(eager=True)

@@ -8,12 +8,19 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
+
+    A session running in local mode without one gets a fresh folder of its own, as a local
+    test run would set; on a cluster the setting must name a folder every executor reaches.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write zones need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write zones need a shared folder")
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablegate-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

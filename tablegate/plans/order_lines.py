@@ -166,6 +166,16 @@ def late_order_lines(spark: SparkSession, tables: str, days: int = LATE_AFTER_DA
             .where(F.col("lag_days") > F.lit(days)))
 
 
+def late_lines_by_file(spark: SparkSession, tables: str, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per delivery: lines, lines that landed more than ``days`` days after their order date,
+    and the largest lag, to find files that carry back-dated orders (one partial aggregate)."""
+    rows = conformed(spark, tables)
+    lag = F.datediff(F.to_date(F.col("landed_at")), F.col("order_date"))
+    return rows.groupBy("source_key", "landed_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(lag > F.lit(days)).alias("late"),
+        F.max(lag).alias("max_lag_days"))
+
+
 # --- deliveries ----------------------------------------------------------------
 
 def duplicate_order_lines(spark: SparkSession, tables: str) -> DataFrame:

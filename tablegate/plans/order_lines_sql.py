@@ -329,3 +329,9 @@ SELECT notification_id, 's3://' || bucket || '/' || k AS input_path,
   's3://' || bucket || '/' || regexp_replace(folder, 'bronce/', 'reject/') || stem || '/' AS reject_path
 FROM p
 """
+
+LATE_LINES_BY_FILE = f"""
+WITH c AS ({CONFORMED_ORDER_LINES}), l AS (SELECT *, datediff('day', order_date, landed_at::DATE)::INTEGER AS lag FROM c)
+SELECT source_key, landed_at, count(*) AS rows, count(*) FILTER (WHERE lag > 90) AS late, max(lag) AS max_lag_days
+FROM l GROUP BY ALL
+"""

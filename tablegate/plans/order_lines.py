@@ -105,6 +105,17 @@ def rule_failure_counts(spark: SparkSession, tables: str) -> DataFrame:
     return audit.rule_counts(conformed(spark, tables, contract), contract)
 
 
+def rule_failure_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landing month and enforced rule: lines landed, failed and unknown, to see whether
+    the exports get better or worse over time."""
+    contract = load_contract(spark, tables)
+    rows = conformed(spark, tables, contract).withColumn(
+        "month", F.trunc(F.to_date(F.col("landed_at")), "month"))
+    per = audit.rule_counts(rows, contract, by=("month",))
+    return per.select("month", "rule_id", (F.col("passed") + F.col("failed") + F.col("unknown")).alias("rows"),
+                      "failed", "unknown")
+
+
 def rule_failures_by_file(spark: SparkSession, tables: str) -> DataFrame:
     contract = load_contract(spark, tables)
     per = audit.rule_counts(conformed(spark, tables, contract), contract, by=("source_key",))

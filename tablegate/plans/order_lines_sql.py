@@ -335,3 +335,13 @@ WITH c AS ({CONFORMED_ORDER_LINES}), l AS (SELECT *, datediff('day', order_date,
 SELECT source_key, landed_at, count(*) AS rows, count(*) FILTER (WHERE lag > 90) AS late, max(lag) AS max_lag_days
 FROM l GROUP BY ALL
 """
+
+_TREND_UNION = " UNION ALL ".join(
+    f"SELECT date_trunc('month', landed_at)::DATE AS month, 'R{i}' AS rule_id, r{i} AS ok FROM j" for i in range(1, 19))
+
+RULE_FAILURE_TREND = f"""
+WITH j AS ({CHECKED_ORDER_LINES}), u AS ({_TREND_UNION})
+SELECT month, rule_id, count(*) AS rows, count(*) FILTER (WHERE NOT ok) AS failed,
+  count(*) FILTER (WHERE ok IS NULL) AS unknown
+FROM u GROUP BY ALL
+"""

@@ -65,6 +65,7 @@ AUDITS = [
     (order_lines.split_preview, order_lines_sql.SPLIT_PREVIEW),
     (order_lines.late_order_lines, order_lines_sql.LATE_ORDER_LINES),
     (order_lines.late_lines_by_file, order_lines_sql.LATE_LINES_BY_FILE),
+    (order_lines.rule_failure_trend, order_lines_sql.RULE_FAILURE_TREND),
     (order_lines.rename_by_position_job, order_lines_sql.RENAME_BY_POSITION),
     (order_lines.rejected_order_lines_parity, order_lines_sql.REJECTED_ORDER_LINES_PARITY),
     (order_lines.cleanse_order_lines, order_lines_sql.CLEANSE_ORDER_LINES),

@@ -264,7 +264,7 @@ def split_preview(spark: SparkSession, tables: str, accepted_rows: int = 10, rej
     """First accepted and rejected lines of a cleanse run in a fixed total order."""
     rows = judged(spark, tables, "reject")
     data = [c for c in rows.columns if c not in ("zone", *META)]
-    order = [F.col(c).asc_nulls_first() for c in (*META, *data)]
+    order = [F.col(c).asc_nulls_first() for c in ("source_key", "landed_at", "line_no", *data)]
     w = Window.partitionBy("zone").orderBy(*order)
     top = max(accepted_rows, rejected_rows)
     ranked = rows.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= top)

@@ -85,6 +85,12 @@ def test_audit_matches_reference_sql(spark, scale, con, job, sql):
     assert_same(job(spark, tables(scale)), con, sql)
 
 
+def test_split_preview_with_redeliveries(spark):
+    # Only the largest table set has files delivered more than once, where the order matters.
+    assert_same(order_lines.split_preview(spark, tables("sf0.1")), duck(tables("sf0.1")),
+                order_lines_sql.SPLIT_PREVIEW)
+
+
 def test_redelivery_changes_match_reference_sql(spark):
     # Only the largest table set re-delivers files.
     assert_same(order_lines.redelivery_changes(spark, tables("sf0.1")), duck(tables("sf0.1")),

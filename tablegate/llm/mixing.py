@@ -118,6 +118,18 @@ def mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "
     return placed.join(F.broadcast(sources), "key").select("id", "source", "size", "source_size", "target", "copies")
 
 
+def repeat_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The documents as the mix takes them: each row as often as it has copies, none at all if zero.
+
+    Rows that are equal in id and source share the largest number of copies among them.
+    """
+    copies = (mix(docs, id, text, source).groupBy(F.col("id").alias("_id"), F.col("source").alias("_source"))
+              .agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0"))
+    same = F.col(f"`{id}`").eqNullSafe(F.col("_id")) & F.col(f"`{source}`").eqNullSafe(F.col("_source"))
+    return (docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select(*(F.col(f"`{c}`") for c in docs.columns)))
+
+
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's size, its source's size and target, and the words the mix takes of it."""
     docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text", "source")

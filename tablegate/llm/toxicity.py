@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -21,17 +21,35 @@ from tablegate.llm.components import saved
 from tablegate.sources.tables import table_path
 
 SAMPLE = 12_000    # labelled texts the model is fitted on, about
-MIN_TEXTS = 5      # texts of the sample that must hold a word before it becomes a feature
-MAX_WORDS = 4_000  # features: the words whose share differs most between toxic and other texts
+MIN_TEXTS = 5      # texts of the sample that must hold a feature
+MAX_WORDS = 4_000  # features kept: those whose share differs most between toxic and other texts
 WORDS = re.compile(r"[^\W\d_]+")
 
 
+WORD_CACHE = 500_000
+
+
+def forms(word: str) -> list[str]:
+    """The features of a word: itself and its beginnings, which inflected forms of a word share."""
+    return [word, *(word[:n] + "*" for n in (4, 5, 6) if len(word) > n)]
+
+
+def features_of(text: str | None) -> dict[str, int]:
+    """How often each feature occurs in a text."""
+    counts: Counter[str] = Counter()
+    for word, n in Counter(WORDS.findall((text or "").lower())).items():
+        for form in forms(word):
+            counts[form] += n
+    return dict(counts)
+
+
 @dataclass
 class Severity:
-    """A fitted model: a weight for each word that matters, and the thresholds between grades."""
+    """A fitted model: a weight for each feature that matters, and the thresholds between grades."""
 
     weights: dict[str, float]
     thresholds: np.ndarray
+    _known: dict[str, list[str]] = field(default_factory=dict)  # by word, its features with a weight
 
     @classmethod
     def fit(cls, texts: list[dict[str, int]], grades: np.ndarray, penalty: float = 1e-3, steps: int = 400) -> Severity:
@@ -73,9 +91,15 @@ class Severity:
 
     def above(self, text: str | None) -> np.ndarray:
         """The probabilities that the text's grade is at least 1, 2, ..."""
-        known = self.weights
-        counts = Counter(w for w in WORDS.findall((text or "").lower()) if w in known)
-        eta = sum(known[w] * np.log1p(n) for w, n in counts.items())
+        if len(self._known) > WORD_CACHE:
+            self._known.clear()
+        counts: Counter[str] = Counter()
+        for word in WORDS.findall((text or "").lower()):
+            if (found := self._known.get(word)) is None:
+                found = self._known[word] = [f for f in forms(word) if f in self.weights]
+            if found:
+                counts.update(found)
+        eta = sum(self.weights[f] * np.log1p(n) for f, n in counts.items())
         return 1 / (1 + np.exp(np.clip(self.thresholds - eta, -700, 700)))
 
 
@@ -93,7 +117,7 @@ def graded_sample(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
 
     @F.pandas_udf("map<string, int>")
     def counted(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: dict(Counter(WORDS.findall((t or "").lower()))))
+        return texts.map(features_of)
 
     texts = saved(docs.join(picked, F.col(f"`{id}`") == F.col("_id")).select(
         "_id", "toxic", counted(F.col(f"`{text}`")).alias("words")))

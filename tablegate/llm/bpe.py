@@ -17,12 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm.vocabulary import WHITE_SPACE, Vocabulary, character_ranges, read_tokenizer, tokenizer_file
+from tablegate.llm.vocabulary import (WHITE_SPACE, Vocabulary, character_ranges, parts, read_tokenizer, token_texts,
+                                      tokenizer_file)
 from tablegate.sources.tables import table_path
 
-WORD_CACHE = 300_000     # encoded words a worker remembers
+WORD_CACHE = 250_000     # encoded words a worker remembers
 PAIR_CACHE = 2_000_000   # checked token pairs a worker remembers
-SLICE_CHARS = 2_000_000  # characters of text that are split into words at a time
+SLICE_CHARS = 1_000_000  # characters of text that are split into words at a time
 
 
 def word_pattern(last: int) -> re.Pattern:
@@ -137,9 +138,10 @@ class SpeculativeEncoder:
             out += [b"".join(map(self._words.__getitem__, words)) for words in split]
         return out
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens' texts, separated by blanks: this vocabulary's tokenizer has no decoder."""
-        return " ".join(map(self.vocabulary.texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+def join_tokens(ids: bytes, texts: list[str]) -> str:
+    """The tokens' texts, separated by blanks: this vocabulary's tokenizer has no decoder."""
+    return " ".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 _encoders: dict[int, SpeculativeEncoder] = {}
@@ -165,7 +167,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
     @F.pandas_udf("binary")
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(content.value)
-        for texts in batches:
+        for texts in parts(batches):
             yield pd.Series(encoder.encode(texts.tolist()), dtype=object)
 
     return docs.withColumn(ids, packed(F.col(f"`{text}`")))
@@ -177,9 +179,9 @@ def decode(tokens: DataFrame, tokenizer: str, ids: str = "token_ids", text: str
 
     @F.pandas_udf("string")
     def unpacked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(content.value)
-        for packed in batches:
-            yield pd.Series([encoder.decode(p or b"") for p in packed], dtype=object)
+        texts = token_texts(content.value)
+        for packed in parts(batches):
+            yield pd.Series([join_tokens(p or b"", texts) for p in packed], dtype=object)
 
     return tokens.withColumn(text, unpacked(F.col(f"`{ids}`")))
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.llm.components import saved
+from tablegate.llm.vocabulary import parts
 from tablegate.sources.tables import table_path
 
 SEED = 8          # words
@@ -133,12 +134,12 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     Every passage of at least MIN_WORDS words that also stands in a document with a smaller id,
     with at least MIN_SHARE of the words equal; places count words from 0, ends are exclusive.
     The source is the first document that holds the passage's seeds.  Null, empty and short
-    texts have no passages; rows without an id are left out; rows with the same id count as one
-    document, of which one text is taken.
+    texts have no passages; rows without an id are left out, and rows with the same id are not
+    compared with each other.
     """
     @F.pandas_udf("at array<int>, seed array<long>, words binary")
     def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in parts(batches):
             rows = []
             for value in texts:
                 words = _word_hashes(value)
@@ -150,7 +151,8 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     sketches = saved(docs.select(F.col(f"`{id}`").alias("id"), sketched(F.col(f"`{text}`")).alias("s"))
                      .where("id IS NOT NULL").select("id", "s.*"))
     places = sketches.select("id", F.inline(F.arrays_zip("at", "seed")))
-    first = (places.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
+    # saved, so that the join deals out both sides afresh and can split a seed that many documents hold
+    first = saved(places.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
              .where("first.id < last").select("seed", F.col("first.id").alias("source_id"), F.col("first.at").alias("source_at")))
     pairs = (places.join(first, "seed").where("id > source_id").groupBy("id", "source_id")
              .agg(F.collect_list(F.struct("at", "source_at")).alias("matches")))

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm.vocabulary import Vocabulary, byte_letters, read_tokenizer, tokenizer_file
+from tablegate.llm.vocabulary import Vocabulary, byte_letters, parts, read_tokenizer, tokenizer_file
 from tablegate.sources.tables import table_path
 
 WORD_CACHE = 400_000     # counted words a worker remembers
@@ -281,7 +281,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", tokens: st
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = _counter(content.value)
-        for texts in batches:
+        for texts in parts(batches, 1024):
             yield pd.Series(counter.count(texts.tolist()))
 
     return docs.withColumn(tokens, counted(F.col(f"`{text}`")))

@@ -7,6 +7,9 @@ import json
 import os
 import sys
 import unicodedata
+from collections.abc import Iterator
+
+import pandas as pd
 
 # Code points that \s matches in the tokenizers' patterns: Unicode's White_Space property.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -45,6 +48,23 @@ def character_ranges(category: str, last: int = sys.maxunicode) -> str:
     return "".join(out)
 
 
+def parts(batches: Iterator[pd.Series], rows: int = 256) -> Iterator[pd.Series]:
+    """The same rows in shorter batches, so that a task holds few results at a time."""
+    for batch in batches:
+        for start in range(0, max(len(batch), 1), rows):
+            yield batch.iloc[start:start + rows]
+
+
+def token_texts(content: bytes) -> list[str]:
+    """The text of every token of a tokenizer file, by id."""
+    spec = json.loads(content)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    texts = [""] * (1 + max(ids.values()))
+    for text, i in ids.items():
+        texts[i] = text
+    return texts
+
+
 class Vocabulary:
     """Tokens and merges of a tokenizer file in the JSON format of the tokenizers library."""
 
@@ -58,9 +78,7 @@ class Vocabulary:
         self.ids: dict[str, int] = model["vocab"]
         self.suffix: str = model.get("end_of_word_suffix") or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.texts = [""] * (1 + max([*self.ids.values(), *self.special.values()]))
-        for text, i in [*self.ids.items(), *self.special.items()]:
-            self.texts[i] = text
+        self.texts = token_texts(content)
         self.merges: dict[int, int] = {}  # rank and joined token, by pair
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair

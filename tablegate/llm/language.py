@@ -38,6 +38,8 @@ class Trees:
 
     @classmethod
     def count(cls, texts: dict[str, list[str]]) -> Trees:
+        if not texts:
+            return cls([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
         languages = sorted(texts)
         data = {lang: np.frombuffer("".join("\n" + t for t in texts[lang]).encode(), np.uint8) for lang in languages}
         seen = sum((np.bincount(d, minlength=256) for d in data.values()), np.zeros(256, np.int64))

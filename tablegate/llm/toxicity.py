@@ -43,6 +43,17 @@ def features_of(text: str | None) -> dict[str, int]:
     return dict(counts)
 
 
+@dataclass
+class Sample:
+    """Graded texts: `count[i]` times, text `text[i]` has feature `feature[i]`."""
+
+    features: list[str]
+    text: np.ndarray
+    feature: np.ndarray
+    count: np.ndarray
+    grades: np.ndarray
+
+
 @dataclass
 class Severity:
     """A fitted model: a weight for each feature that matters, and the thresholds between grades."""
@@ -52,15 +63,12 @@ class Severity:
     _known: dict[str, list[str]] = field(default_factory=dict)  # by word, its features with a weight
 
     @classmethod
-    def fit(cls, texts: list[dict[str, int]], grades: np.ndarray, penalty: float = 1e-3, steps: int = 400) -> Severity:
-        """Fit to word counts and grades 0, 1, ... by accelerated proximal gradient with an L1 penalty."""
-        words = sorted({w for t in texts for w in t})
-        number = {w: i for i, w in enumerate(words)}
-        row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        column = np.array([number[w] for t in texts for w in t], np.int64)
-        value = np.log1p(np.array([n for t in texts for n in t.values()], float))
-        n, top = max(len(texts), 1), int(grades.max(initial=0))
-        ahead = lambda w: np.bincount(row, value * w[column], len(texts))
+    def fit(cls, sample: Sample, penalty: float = 1e-3, steps: int = 400) -> Severity:
+        """Fit to feature counts and grades 0, 1, ... by accelerated proximal gradient with an L1 penalty."""
+        words, row, column, grades = sample.features, sample.text, sample.feature, sample.grades
+        value = np.log1p(sample.count)
+        n, top = max(len(grades), 1), int(grades.max(initial=0))
+        ahead = lambda w: np.bincount(row, value * w[column], n)
         back = lambda r: np.bincount(column, value * r[row], len(words))
         above = np.array([(grades >= k).mean() for k in range(1, top + 1)]).clip(1e-6, 1 - 1e-6) if len(grades) else np.empty(0)
         cuts = np.log((1 - above) / above)
@@ -104,8 +112,8 @@ class Severity:
 
 
 def graded_sample(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
-                  toxic: str = "toxic") -> tuple[list[dict[str, int]], np.ndarray]:
-    """Word counts and severity grades of about SAMPLE labelled texts, picked by a hash of their id.
+                  toxic: str = "toxic") -> Sample:
+    """Feature counts and severity grades of about SAMPLE labelled texts, picked by a hash of their id.
 
     The labels only tell toxic texts (1) from others (0).  The grades come from the texts: a
     toxic text is of grade 1, and of grade 2 if it holds more than the median number of words
@@ -127,17 +135,22 @@ def graded_sample(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     difference = F.abs(F.col("bad") / max(bad, 1) - (F.col("n") - F.col("bad")) / max(size - bad, 1))
     features = {r.word: r.bad >= 0.8 * r.n for r in words.orderBy(difference.desc(), "word").limit(MAX_WORDS).collect()}
 
-    @F.pandas_udf("map<string, int>")
-    def features_only(words: pd.Series) -> pd.Series:
-        return words.map(lambda counts: {w: n for w, n in dict(counts).items() if w in features})
+    number = {word: i for i, word in enumerate(features)}
+
+    @F.pandas_udf("binary")
+    def numbered(words: pd.Series) -> pd.Series:
+        return words.map(lambda counts: np.array([(number[w], n) for w, n in dict(counts).items() if w in number], "<i4").tobytes())
 
-    rows = sorted(texts.select("_id", "toxic", features_only("words").alias("words")).collect(), key=lambda r: (r._id, r.toxic))
-    counts = [r.words for r in rows]
-    abuse = np.array([sum(n for w, n in c.items() if features[w]) for c in counts], float)
-    grades = np.array([r.toxic for r in rows], np.int64)
+    rows = texts.select("_id", "toxic", numbered("words").alias("words")).toPandas().sort_values(["_id", "toxic"])
+    cells = [np.frombuffer(packed, "<i4").reshape(-1, 2) for packed in rows.words]
+    feature, count = np.concatenate([np.empty((0, 2), np.int32), *cells]).T
+    text = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
+    at_home = np.array(list(features.values()), bool)
+    abuse = np.bincount(text, count * at_home[feature] if len(feature) else None, len(cells))
+    grades = rows.toxic.to_numpy(np.int64).copy()
     if grades.any():
         grades += (grades == 1) & (abuse > np.median(abuse[grades == 1]))
-    return counts, grades
+    return Sample(list(features), text, feature, count, grades)
 
 
 def grade(docs: DataFrame, model: Severity, text: str = "text") -> DataFrame:
@@ -163,5 +176,5 @@ def grade(docs: DataFrame, model: Severity, text: str = "text") -> DataFrame:
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's severity of toxicity, learned from the labelled ones."""
     docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text")
-    model = Severity.fit(*graded_sample(docs, spark.read.parquet(table_path(tables, "labels"))))
+    model = Severity.fit(graded_sample(docs, spark.read.parquet(table_path(tables, "labels"))))
     return grade(docs, model).drop("text")

@@ -41,12 +41,12 @@ def test_severity_is_ordered_and_clean_texts_stay_clean(spark):
     text = lambda bad: " ".join(rng.choices(["sun", "rain", "wind", "snow", "hail"], k=30) + rng.choices(["vile", "foul"], k=bad))
     rows = [(i, text(bad), int(bad > 0)) for i in range(400) for bad in [rng.choice([0, 0, 0, 1, 6])]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.Severity.fit(*toxicity.graded_sample(docs.drop("toxic"), docs.drop("text")))
+    model = toxicity.Severity.fit(toxicity.graded_sample(docs.drop("toxic"), docs.drop("text")))
     new = spark.createDataFrame([(0, text(0)), (1, text(1)), (2, text(6)), (3, None), (4, "")], "id int, text string")
     got = {r.id: r for r in toxicity.grade(new, model).collect()}
     assert got[0].severity < got[1].severity < got[2].severity
     assert [got[i].toxic for i in range(5)] == [False, True, True, False, False]
-    empty = toxicity.Severity.fit(*toxicity.graded_sample(docs.drop("toxic").limit(0), docs.drop("text").limit(0)))
+    empty = toxicity.Severity.fit(toxicity.graded_sample(docs.drop("toxic").limit(0), docs.drop("text").limit(0)))
     assert not any(r.toxic for r in toxicity.grade(new, empty).collect())
 
 

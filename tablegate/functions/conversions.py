@@ -15,16 +15,17 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The number patterns end in \z: unlike $, it doesn't match before a final line break.
 # An optionally signed whole number, optionally followed by '.' and digits that are dropped.
-INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # Decimal or exponent notation.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Spellings of NaN and of the infinities, any case.
-NAN_TEXT = r"(?i)^[+-]?nan$"
-POS_INF_TEXT = r"(?i)^\+?inf(inity)?$"
-NEG_INF_TEXT = r"(?i)^-inf(inity)?$"
+NAN_TEXT = r"(?i)^[+-]?nan\z"
+POS_INF_TEXT = r"(?i)^\+?inf(inity)?\z"
+NEG_INF_TEXT = r"(?i)^-inf(inity)?\z"
 # A whole number for 64-bit inference (no fraction part).
-BIGINT_TEXT = r"^[+-]?[0-9]+$"
+BIGINT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def trim_blanks(c: Column) -> Column:

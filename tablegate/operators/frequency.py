@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.operators.columns import categorical_columns, long_text, q
+from tablegate.operators.columns import categorical_columns, column_names_frame, long_text, q
 
 
 def value_frequencies(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -65,9 +65,11 @@ def categorical_report(df: DataFrame, columns: Sequence[str], order_by: str, fir
     """Distinct count, first values, most and least frequent values per column, as rows
     (column_name, section, pos, value, n)."""
     freq = value_frequencies(df, columns)
-    distinct = freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).select(
+    counts = freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+    names = column_names_frame(df, columns).select("column_name")  # a column without values has a row, too
+    distinct = names.join(counts, "column_name", "left").select(
         "column_name", F.lit("distinct").alias("section"), F.lit(1).alias("pos"),
-        F.lit(None).cast("string").alias("value"), "n")
+        F.lit(None).cast("string").alias("value"), F.coalesce("n", F.lit(0).cast("bigint")).alias("n"))
     first = first_values(df, columns, order_by, first_k).select(
         "column_name", F.lit("first").alias("section"), "pos", "value", F.lit(None).cast("bigint").alias("n"))
     top = _ranked(freq, top_k, True).select("column_name", F.lit("top").alias("section"),

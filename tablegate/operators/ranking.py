@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tablegate.session import shared_root
 
 TARGET_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 100_000
 
 
 def cumulative(df: DataFrame, group: str, order: str, weight: str | None = None,
@@ -26,15 +25,10 @@ def cumulative(df: DataFrame, group: str, order: str, weight: str | None = None,
     """Add ``rank_hi`` (running sum of ``weight``, or row count, through this row in ``order``
     within ``group``) and ``rank_lo = rank_hi - weight``.  ``order`` must be unique per group."""
     w: Column = F.col(weight) if weight else F.lit(1).cast("bigint")
-    target_rows = target_rows or TARGET_ROWS_PER_BUCKET
-    total = df.count()
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(total / target_rows)))
-    if buckets == 1:
-        running = F.sum(w).over(Window.partitionBy(group).orderBy(order)
-                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        out = df.withColumn("rank_hi", running)
-        return out.withColumn("rank_lo", F.col("rank_hi") - w)
-    shared_root(df.sparkSession)
+    spark = df.sparkSession
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                  math.ceil(df.count() / (target_rows or TARGET_ROWS_PER_BUCKET)))
+    shared_root(spark)
     ranged = (df.repartitionByRange(buckets, F.col(group), F.col(order))
               .withColumn("_bucket", F.spark_partition_id())
               .checkpoint(eager=True))
@@ -42,7 +36,7 @@ def cumulative(df: DataFrame, group: str, order: str, weight: str | None = None,
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(group, "_bucket",
                             F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset"))
-    # One row per (group, bucket): bounded by MAX_BUCKETS plus the number of groups.
+    # One row per bucket, and one more for every group that begins inside a bucket.
     ranked = ranged.join(F.broadcast(offsets), [group, "_bucket"])
     local = F.sum(w).over(Window.partitionBy(group, "_bucket").orderBy(order)
                           .rowsBetween(Window.unboundedPreceding, Window.currentRow))

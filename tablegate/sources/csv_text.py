@@ -2,7 +2,7 @@
 
 Delivered files arrive as rows of (key, landed_at, body).  Records are cut
 out of the body with one regular expression that treats a double-quoted
-section as opaque (so quoted commas and line breaks stay inside the field),
+field as opaque (so quoted commas and line breaks stay inside the field),
 and fields are cut out of each record the same way.  Everything runs in the
 JVM; a file is one row, so files parse in parallel across tasks.
 
@@ -19,10 +19,13 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One record: runs of plain characters or whole quoted sections, up to a line break.
-RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
+# The content of a field: a quote opens a section, which may hold commas and line breaks, only
+# as the first character; anywhere else it is plain text.
+CONTENT = r'(?:"(?:[^"]++|"")*+"?+[^,\r\n]*+|[^",\r\n][^,\r\n]*+)?+'
+# One record: fields and commas up to a line break, at least one character.
+RECORD = rf'(?=[^\r\n]){CONTENT}(?:,{CONTENT})*+'
 # One field, preceded by its comma (the record is given a leading comma).
-FIELD = r',((?:[^,"]++|"[^"]*+")*+)'
+FIELD = rf',({CONTENT})'
 BOM = "\ufeff"
 
 

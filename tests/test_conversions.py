@@ -16,7 +16,7 @@ def one(spark, value, column):
 @pytest.mark.parametrize("text,expected", [
     ("7", 7), (" 7 ", 7), ("+7", 7), ("-7", -7), ("7.9", 7), ("7.", 7), ("007", 7), ("7.0", 7),
     ("3000000000", None), ("2147483647", 2147483647), ("-2147483648", -2147483648), ("", None),
-    ("abc", None), ("1,234", None), (".5", None), ("1e3", None), ("7 8", None), (None, None),
+    ("abc", None), ("1,234", None), (".5", None), ("1e3", None), ("7 8", None), ("7\n", None), ("7\t", None), (None, None),
 ])
 def test_int(spark, text, expected):
     assert one(spark, text, to_int) == expected
@@ -25,7 +25,7 @@ def test_int(spark, text, expected):
 @pytest.mark.parametrize("text,expected", [
     ("2.5", 2.5), (" 2.5 ", 2.5), ("-0.5", -0.5), (".5", 0.5), ("5.", 5.0), ("1e3", 1000.0), ("1.5E-2", 0.015),
     ("+3", 3.0), ("$5", None), ("1,234.50", None), ("20%", None), ("n/a", None), ("abc", None), ("0x10", None),
-    ("1d", None), ("", None), (None, None),
+    ("1d", None), ("2.5\n", None), ("", None), (None, None),
 ])
 def test_double(spark, text, expected):
     assert one(spark, text, to_double) == expected

@@ -20,6 +20,7 @@ BODIES = {
     "blanks.csv": "a,b,c\n 1 , 2,3 \n\n\n7,8,9\n",
     "narrow_header.csv": "a,b\n1,2,3\n",
     "empty.csv": "",
+    "lone_quote.csv": 'a,b,c\n1,8" pipe,3\n4,5" x 6",6\n"q ""r""",s"t,"u,v"\n',
     "accents.csv": "a,b,c\nNordvæg,Dúño,\"Fénix, Walnut\"\n",
 }
 

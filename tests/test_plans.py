@@ -36,7 +36,28 @@ def physical(df) -> str:
 def test_no_python_and_no_global_window(spark, job):
     plan = physical(job(spark, tables("sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES)
-    assert not re.search(r"Window \[[^\n]*\], \[\], \[", plan), "window without partitioning runs in one task"
+    assert not single_task_window(plan), "window without partitioning runs in one task"
+
+
+def single_task_window(plan: str) -> bool:
+    """Whether a window reads rows that an exchange has gathered in one partition."""
+    above = []  # indents of the windows over the current line, each with no exchange between
+    for line in plan.splitlines():
+        indent = len(line) - len(line.lstrip(" :+-*()0123456789"))
+        above = [w for w in above if w < indent]
+        if above and "Exchange SinglePartition" in line:
+            return True
+        if "Exchange" in line:
+            above = []
+        elif re.search(r"\bWindow \[", line):
+            above.append(indent)
+    return False
+
+
+def test_single_task_windows_are_recognised(spark):
+    rows = spark.range(9).selectExpr("id", "id % 2 AS k")
+    assert single_task_window(physical(rows.selectExpr("sum(id) OVER (ORDER BY id)")))
+    assert not single_task_window(physical(rows.selectExpr("sum(id) OVER (PARTITION BY k ORDER BY id)")))
 
 
 def test_top_values_limit_before_shuffle(spark):

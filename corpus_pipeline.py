@@ -43,9 +43,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids, their number and the text they decode to."""
-    tokenizer = tokenizer_file("word_bpe_49k.json")
-    tokens = bpe.encode(docs, tokenizer)
-    return bpe.decode(tokens, tokenizer).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    tokens = bpe.encode_and_decode(docs, tokenizer_file("word_bpe_49k.json"))
+    return tokens.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 STAGES = [

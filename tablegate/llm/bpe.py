@@ -186,6 +186,22 @@ def decode(tokens: DataFrame, tokenizer: str, ids: str = "token_ids", text: str
     return tokens.withColumn(text, unpacked(F.col(f"`{ids}`")))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """Add both columns of `encode` and `decode` in one pass, with one Python worker for each task."""
+    content = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(content.value)
+        for texts in parts(batches):
+            packed = encoder.encode(texts.tolist())
+            yield pd.DataFrame({"ids": packed, "decoded": [join_tokens(p, encoder.vocabulary.texts) for p in packed]})
+
+    found = docs.withColumn("_tokens", both(F.col(f"`{text}`")))
+    return found.withColumns({ids: F.col("_tokens.ids"), decoded: F.col("_tokens.decoded")}).drop("_tokens")
+
+
 def encoded_documents(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's token count and digests of its token ids and of their decoded text."""
     tokenizer = tokenizer or tokenizer_file("word_bpe_49k.json")

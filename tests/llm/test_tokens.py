@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tablegate.llm.bpe import SpeculativeEncoder, decode, encode, join_tokens
+from tablegate.llm.bpe import SpeculativeEncoder, decode, encode, encode_and_decode, join_tokens
 from tablegate.llm.token_counts import TokenCounter, count_tokens
 from tablegate.llm.vocabulary import read_tokenizer, tokenizer_file
 
@@ -51,6 +51,7 @@ def test_columns_pass_and_nulls_are_empty(spark):
     rows = decode(encode(docs, path), path).collect()
     assert sorted((r.doc_id or 0, len(r.token_ids), r.decoded, r.n_tokens) for r in rows) == [
         (0, 4, "hello</w>", None), (1, 0, "", 5), (2, 0, "", 5), (3, 8, "hello</w> there</w>", 5), (3, 8, "hello</w> there</w>", 5)]
+    assert sorted(encode_and_decode(docs, path).collect(), key=str) == sorted(rows, key=str)
     counted = count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
     assert counted.columns == docs.columns
     assert sorted(r.n_tokens for r in counted.collect()) == [0, 0, 1, 2, 2]

@@ -81,7 +81,7 @@ def lost_order_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reject_reasons(spark: SparkSession, tables: str) -> DataFrame:
-    """Evidence for every rejected line: failed rules, undecided rules and the raw texts."""
+    """Evidence for every rejected line, stored as Parquet: failed rules, undecided rules, raw texts."""
     contract = load_contract(spark, tables)
     std = standardized(spark, tables, contract).withColumn("raw", F.array(*contract.names))
     rows = conform(std, contract, keep=(*META, "raw"))
@@ -89,8 +89,39 @@ def reject_reasons(spark: SparkSession, tables: str) -> DataFrame:
     judged_rows = fence(rows.select(*META, "raw", verdict_column(contract).alias("_verdict"),
                                     rule_ids_where(checks, want_null=False).alias("failed_rules"),
                                     rule_ids_where(checks, want_null=True).alias("unknown_rules")))
-    return judged_rows.where(~F.coalesce(F.col("_verdict"), F.lit(False))).select(
+    evidence = judged_rows.where(~F.coalesce(F.col("_verdict"), F.lit(False))).select(
         *META, "failed_rules", "unknown_rules", "raw")
+    path = new_work_dir(spark, "reject-reasons")
+    evidence.write.parquet(path)
+    return spark.read.schema(evidence.schema).parquet(path)
+
+
+def corrected_texts(df: DataFrame, contract: Contract) -> DataFrame:
+    """Trim blanks and line breaks, give domain values their declared case, and put texts that miss
+    their format in upper case; ``corrected`` names the columns whose text changed."""
+    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    texts = {c: F.regexp_replace(F.col(c), r"^[ \t\r\n]+|[ \t\r\n]+\z", "") for c in contract.names}
+    for r in contract.enforced:
+        text = texts[r.column]
+        if r.kind == "domain":
+            plain = F.translate(text, upper, lower)
+            for value in r.allowed:
+                text = F.when(plain == F.translate(F.lit(value), upper, lower), F.lit(value)).otherwise(text)
+        elif r.kind == "format":
+            text = F.when(text.rlike(r.pattern), text).otherwise(F.translate(text, lower, upper))
+        texts[r.column] = text
+    new = df.select(*META, F.struct(*contract.names).alias("_raw"), *[t.alias(c) for c, t in texts.items()])
+    changed = F.array_compact(F.array(*[F.when(F.col(c) != F.col(f"_raw.{c}"), F.lit(c)) for c in contract.names]))
+    return fence(new.withColumn("corrected", changed).drop("_raw"))
+
+
+def quarantine_release(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected lines that pass once stray blanks and letter case are corrected."""
+    contract = load_contract(spark, tables)
+    std = standardized(spark, tables, contract).withColumn("_texts", F.struct(*contract.names))
+    refused = rejected(conform(std, contract, keep=(*META, "_texts")), contract).select(*META, "_texts.*")
+    fixed = conform(corrected_texts(refused, contract), contract, keep=(*META, "corrected"))
+    return accepted(fixed, contract).select(*META, *contract.names, "corrected")
 
 
 # --- counts --------------------------------------------------------------------

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tablegate.functions.stats import round_half_even, sample_kurtosis, sample_skewness
 from tablegate.operators.columns import column_names_frame, kind_of, numeric_columns, present, typed_value_counts
 from tablegate.operators.ranking import cumulative
+from tablegate.session import shared_root
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -119,10 +120,12 @@ def profile(df: DataFrame, decimals: int = 2) -> DataFrame:
             stats = [none.alias(k) for k in ("mean", "min", "max", "skewness", "kurtosis", "stddev")]
         items.append(F.struct(*common, *stats))
     base = row.select(F.inline(F.array(*items)))
-    # The median's rank search runs over numeric values only; modes need every column.
-    medians = exact_medians(df).select("column_name", r(F.col("median")).alias("median"))
-    modes = modes_from_counts(typed_value_counts(df), column_names_frame(df, df.columns).select("column_name")).select(
-        "column_name", "mode")
+    # Every column is counted once; the saved counts serve both medians and modes.
+    shared_root(df.sparkSession)
+    counts = typed_value_counts(df).checkpoint()
+    names = column_names_frame(df, df.columns).select("column_name")
+    medians = medians_from_counts(counts, names).select("column_name", r(F.col("median")).alias("median"))
+    modes = modes_from_counts(counts, names).select("column_name", "mode")
     out = base.join(F.broadcast(medians), "column_name", "left").join(F.broadcast(modes), "column_name", "left")
     return out.select("column_name", "pos", "dtype", "n", "nulls", "null_pct", "mean", "median", "mode",
                       "min", "max", "skewness", "kurtosis", "stddev")

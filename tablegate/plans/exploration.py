@@ -9,6 +9,8 @@ operators over the accepted order lines to check the limits after cleansing.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,13 +37,14 @@ def extract(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "store_extract")
 
 
-def accepted_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Accepted conformed order lines restricted to the 21 contract columns.
+def accepted_rows(spark: SparkSession, tables: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Accepted conformed order lines restricted to ``columns``, by default the 21 contract columns.
 
     The clean zone is written once to the shared folder and profiled from there, so the
     several passes of a profile read columnar Parquet instead of conforming again.
     """
     rows = order_lines.accepted_order_lines(spark, tables).drop(*order_lines.META)
+    rows = rows.select(*columns) if columns else rows
     path = new_work_dir(spark, "clean-zone")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -181,11 +184,12 @@ def column_profile_accepted(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def accepted_zone_histograms(spark: SparkSession, tables: str) -> DataFrame:
-    return distribution.histograms(accepted_rows(spark, tables), ZONE_NUMERIC, bins=ZONE_HISTOGRAM_BINS)
+    return distribution.histograms(accepted_rows(spark, tables, ZONE_NUMERIC), ZONE_NUMERIC, bins=ZONE_HISTOGRAM_BINS)
 
 
 def accepted_zone_correlations(spark: SparkSession, tables: str) -> DataFrame:
-    return correlation.correlation_pairs(accepted_rows(spark, tables), ZONE_NUMERIC)
+    rows = order_lines.accepted_order_lines(spark, tables).select(*ZONE_NUMERIC)
+    return correlation.correlation_pairs(rows, ZONE_NUMERIC)
 
 
 # --- raw order lines -------------------------------------------------------------------

@@ -4,7 +4,7 @@ import pytest
 
 from conftest import tables
 from oracle import assert_same, duck
-from tablegate.plans import arrivals, exploration, exploration_sql, order_lines, order_lines_sql, streams
+from tablegate.plans import arrivals, exploration, exploration_sql, order_lines, order_lines_sql, sales, sales_sql, streams
 
 PAIRS = [
     (order_lines.conformed_order_lines, order_lines_sql.CONFORMED_ORDER_LINES),
@@ -17,6 +17,9 @@ PAIRS = [
     (order_lines.reconcile_zone_counts, order_lines_sql.RECONCILE_ZONE_COUNTS),
     (order_lines.duplicate_order_lines, order_lines_sql.DUPLICATE_ORDER_LINES),
     (order_lines.latest_delivery_per_file, order_lines_sql.LATEST_DELIVERY_PER_FILE),
+    (sales.gold_monthly_sales, sales_sql.GOLD_MONTHLY_SALES),
+    (sales.monthly_sales_revisions, sales_sql.MONTHLY_SALES_REVISIONS),
+    (sales.build_master_data, sales_sql.BUILD_MASTER_DATA),
     (exploration.column_kinds, exploration_sql.COLUMN_KINDS),
     (exploration.column_profile, exploration_sql.COLUMN_PROFILE),
     (exploration.exact_medians, exploration_sql.EXACT_MEDIANS),

@@ -7,11 +7,12 @@ cleanse run; the other operators look at every record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions import paths
 from tablegate.operators.judge import ACCEPTED, REJECTED
+from tablegate.sources.csv_text import header_width
 
 
 def first_records(events: DataFrame) -> DataFrame:
@@ -101,6 +102,22 @@ def path_collisions(events: DataFrame) -> DataFrame:
     return same.unionByName(nested)
 
 
+def file_versions(files: DataFrame, width: int) -> DataFrame:
+    """(file_key, landed_at, until, good_header) of every delivery: the next delivery of its key
+    replaces it at ``until``, and its header has ``width`` names or not."""
+    found = files.select("file_key", "landed_at", (header_width(F.col("body")) == width).alias("good_header")).distinct()
+    return found.withColumn("until", F.lead("landed_at").over(Window.partitionBy("file_key").orderBy("landed_at")))
+
+
+def with_delivery(notified: DataFrame, versions: DataFrame, key: str = "file_key") -> DataFrame:
+    """Each notification with landed_at and good_header of the delivery that its run reads: the
+    latest of the file named by ``key`` at the event's time.  Both are NULL without one."""
+    read = versions.withColumnRenamed("file_key", "_key")
+    current = F.col("until").isNull() | (F.col("event_time") < F.col("until"))
+    return notified.join(read, (F.col(key) == F.col("_key")) & (F.col("landed_at") <= F.col("event_time")) & current,
+                         "left").drop("_key", "until")
+
+
 def final_contents(runs: DataFrame) -> DataFrame:
     """Which run's output each path holds after all runs, in run order.
 
@@ -115,7 +132,8 @@ def final_contents(runs: DataFrame) -> DataFrame:
     ).select("*", "_t.path", "_t.zone").drop("_t", "accepted_path", "reject_path")
     last = targets.groupBy("path").agg(F.max_by(F.struct(*[c for c in targets.columns if c != "path"]),
                                                 F.col("order")).alias("_w")).select("path", "_w.*")
-    clears = targets.select(F.col("path").alias("ancestor"), F.col("order").alias("_clear_order"))
+    # a folder's last run is also the last one to clear it
+    clears = last.select(F.col("path").alias("ancestor"), F.col("order").alias("_clear_order"))
     up = last.select("path", "order", F.explode(paths.proper_prefixes(F.col("path"))).alias("ancestor"))
     wiped = (up.join(clears, "ancestor").where(F.col("_clear_order") > F.col("order"))
              .select("path").distinct())

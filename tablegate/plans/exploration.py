@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.operators import correlation, distribution, frequency, profile, sketches
+from tablegate.operators import correlation, dependencies, distribution, frequency, profile, sketches
 from tablegate.operators.columns import categorical_columns, column_kinds as kinds_of, numeric_columns, present, q
 from tablegate.plans import order_lines
 from tablegate.session import new_work_dir
@@ -192,6 +192,12 @@ def accepted_zone_correlations(spark: SparkSession, tables: str) -> DataFrame:
     return correlation.correlation_pairs(rows, ZONE_NUMERIC)
 
 
+def functional_dependencies(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each column of the extract determines each other one: keys, hierarchies and
+    consistency rules worth enforcing have a strength of one or nearly so."""
+    return dependencies.dependency_strengths(extract(spark, tables))
+
+
 # --- raw order lines -------------------------------------------------------------------
 
 HEAVY_HITTER_COLUMNS = ("customer_id", "product_id", "customer_name", "city")

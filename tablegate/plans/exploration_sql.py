@@ -167,3 +167,13 @@ _REQUIRED_PARTS = _union(
     f"NULL::DOUBLE AS upper FROM store_extract HAVING count({_value(c)}) = count(*)" for c, _ in STORE_COLUMNS)
 
 SUGGEST_CONTRACT_RULES = f"{_DOMAIN_PARTS}\nUNION ALL\n{_RANGE_PARTS}\nUNION ALL\n{_REQUIRED_PARTS}"
+
+
+def _dependency_sql(a: str, b: str) -> str:
+    return (f"SELECT '{a}' AS determinant, '{b}' AS dependent, coalesce(sum(n), 0)::BIGINT AS n, "
+            f"count(*) AS determinant_values, sum(top) / sum(n) AS strength FROM (SELECT sum(c) AS n, max(c) AS top "
+            f"FROM (SELECT {_value(a)} AS a, {_value(b)} AS b, count(*) AS c FROM store_extract GROUP BY ALL) "
+            f"WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY a)")
+
+
+FUNCTIONAL_DEPENDENCIES = _union(_dependency_sql(a, b) for a, _ in STORE_COLUMNS for b, _ in STORE_COLUMNS if a != b)

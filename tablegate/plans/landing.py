@@ -64,7 +64,8 @@ def malformed_csv_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def inferred_column_types(spark: SparkSession, tables: str) -> DataFrame:
     """Type each column as an exploratory reader would: bigint, else double, else boolean, else
-    string, after the missing-value tokens become NULL; a column with no value left is double."""
+    string, after the missing-value tokens become NULL; a column with no value left is double.
+    Columns are named as in the header of the earliest delivery."""
     contract = load_contract(spark, tables)
     width = len(contract.fields)
     parsed = parsed_files(landed(spark, tables)).where(F.col("header_fields") == F.lit(width))
@@ -87,8 +88,9 @@ def inferred_column_types(spark: SparkSession, tables: str) -> DataFrame:
             .otherwise(F.lit("string")) for i in range(width)]
     types = row.select(F.inline(F.array(*[F.struct(F.lit(i + 1).alias("pos"), k.alias("inferred_type"))
                                           for i, k in enumerate(kind)])))
-    headers = (parsed.select("landed_at", F.posexplode("header").alias("_p", "column_name"))
-               .groupBy("_p").agg(F.min_by("column_name", "landed_at").alias("column_name"))
+    headers = (parsed.select("landed_at", "file_key", F.posexplode("header").alias("_p", "column_name"))
+               .groupBy("_p").agg(F.min_by(F.coalesce("column_name", F.lit("")), F.struct("landed_at", "file_key"))
+                                  .alias("column_name"))
                .select((F.col("_p") + 1).alias("pos"), "column_name"))
     return headers.join(types, "pos").select("column_name", "pos", "inferred_type")
 

@@ -40,6 +40,12 @@ def raw_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
 
 
+def header_width(body: Column) -> Column:
+    """Number of fields in the header of a CSV body, 0 without one; the records are not cut out."""
+    header = F.regexp_extract(F.regexp_replace(body, "^" + BOM, ""), RECORD, 0)
+    return F.when(header != "", F.size(raw_fields(header))).otherwise(0)
+
+
 def unquote(token: Column) -> Column:
     """Remove enclosing quotes and undouble inner quotes; empty text becomes NULL."""
     quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2)

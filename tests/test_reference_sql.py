@@ -38,6 +38,7 @@ PAIRS = [
     (exploration.correlation_matrix_square, exploration_sql.CORRELATION_MATRIX_SQUARE),
     (exploration.categorical_report, exploration_sql.CATEGORICAL_REPORT),
     (exploration.suggest_contract_rules, exploration_sql.SUGGEST_CONTRACT_RULES),
+    (exploration.functional_dependencies, exploration_sql.FUNCTIONAL_DEPENDENCIES),
 ]
 
 

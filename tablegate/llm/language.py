@@ -93,16 +93,16 @@ class Trees:
 
 
 def learn(texts: DataFrame, text: str = "text", language: str = "lang") -> Trees:
-    """Count context trees on about SAMPLE texts of every language, picked by a hash of the text.
+    """Count context trees on about SAMPLE different texts of every language, picked by a hash of the text.
 
-    Rows without text or language are left out.
+    Copies of a text count once.  Rows without text or language are left out.
     """
     known = texts.select(F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("lang")).where("text <> '' AND lang IS NOT NULL")
-    shares = {r.lang: SAMPLE / r["count"] for r in known.groupBy("lang").count().collect()}
+    shares = {r.lang: SAMPLE / r.texts for r in known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not shares:
         return Trees.count({})
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.try_element_at(share, F.col("lang")) * 1_000_000)
+    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.try_element_at(share, F.col("lang")) * 1_000_000).distinct()
     found: dict[str, list[str]] = {}
     for row in sorted(picked.collect()):
         found.setdefault(row.lang, []).append(row.text)

@@ -35,6 +35,13 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_copies_of_a_text_are_learned_once(spark, monkeypatch):
+    monkeypatch.setattr(language.Trees, "count", staticmethod(lambda texts: texts))
+    rows = [("ein Text mit Kopien", "de")] * 3000 + [(f"Text Nummer {i}", "de") for i in range(60)] + [("one text", "en")] * 3000
+    learned = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    assert learned == {"de": sorted({t for t, lang in rows if lang == "de"}), "en": ["one text"]}
+
+
 def test_severity_is_ordered_and_clean_texts_stay_clean(spark):
     rng = random.Random(1)
     # "vile" and "foul" stand for abuse in these made-up texts

@@ -93,6 +93,25 @@ def _link_matrix(model: Quantiser, units: np.ndarray, stored: np.ndarray, place:
     return found
 
 
+def _dealt(placed: DataFrame) -> DataFrame:
+    """Deal vectors with their list `own` and the lists they probe into groups (label, place, i, j).
+
+    The probing and the stored vectors of a label and list are each cut into blocks of about
+    BLOCK; probing block i meets stored block j in one group.
+    """
+    probes = placed.withColumn("place", F.explode("probes"))
+    blocks = (probes.groupBy("label", "place")
+              .agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("asking"), F.ceil(F.count_if(F.col("own") == F.col("place")) / BLOCK).cast("int").alias("held"))
+              .where("held > 0"))
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    stored = (placed.withColumn("place", F.col("own")).join(blocks, ["label", "place"])
+              .select("label", "place", every("asking").alias("i"), block("held").alias("j"), "id", "copies", "vector", F.lit(True).alias("stored")))
+    probing = (probes.join(blocks, ["label", "place"])
+               .select("label", "place", block("asking").alias("i"), every("held").alias("j"), "id", "copies", "vector", F.lit(False).alias("stored")))
+    return stored.union(probing)
+
+
 def near_duplicates(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
     """(id, n_links, component): vectors of equal label whose cosine is at least COSINE are linked.
 
@@ -129,14 +148,6 @@ def near_duplicates(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
             yield pd.DataFrame({"own": own, "probes": probes})
 
     placed_rows = saved(distinct.withColumn("p", placed("vector")).select("label", "id", "copies", "vector", "p.*"))
-    # Long lists are cut into blocks; each block of probing vectors meets each block of stored ones.
-    blocks = placed_rows.groupBy("label", F.col("own").alias("place")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block, every = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
-    stored = (placed_rows.withColumn("place", F.col("own")).join(blocks, ["label", "place"])
-              .select("label", "place", F.explode(every).alias("i"), block.alias("j"), "id", "copies", "vector", F.lit(True).alias("stored")))
-    probing = (placed_rows.withColumn("place", F.explode("probes")).join(blocks, ["label", "place"])
-               .select("label", "place", block.alias("i"), F.explode(every).alias("j"), "id", "copies", "vector", F.lit(False).alias("stored")))
-
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         held, asked = group[group.stored], group[~group.stored]
         if held.empty or asked.empty:
@@ -156,7 +167,7 @@ def near_duplicates(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
         out = pd.DataFrame({"id": np.r_[a, b], "root": np.r_[left, right], "links": np.r_[links, np.zeros(len(b), np.int64)]})
         return out[(out.links > 0) | (out.id != out.root)]
 
-    found = saved(stored.union(probing).groupBy("label", "place", "i", "j").applyInPandas(compare, "id long, root long, links long"))
+    found = saved(_dealt(placed_rows).groupBy("label", "place", "i", "j").applyInPandas(compare, "id long, root long, links long"))
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     totals = found.groupBy(F.col("id").alias("node_id")).agg(F.sum("links").alias("links"))
     classes = (placed_rows.select("label", "id", "copies", "vector")

@@ -123,3 +123,19 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert got == want | {i: (0, i) for i in range(1000, 1006)}
     assert linked.sum() > 1000
     assert vectors.near_duplicates(found.sparkSession.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_groups_stay_small_when_many_vectors_probe_a_short_list(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 50)
+    frames, sizes = type(spark.range(0)), []
+
+    def measured(frame, *keys, group=frames.groupBy):
+        if [*map(str, keys)] == ["label", "place", "i", "j"]:
+            sizes.extend(r["count"] for r in group(frame, *keys, "stored").count().collect())
+        return group(frame, *keys)
+
+    monkeypatch.setattr(vectors, "LIST_SIZE", 40)
+    monkeypatch.setattr(frames, "groupBy", measured)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.random.RandomState(4).randn(1200, 3))]
+    vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sizes and max(sizes) < 2 * vectors.BLOCK

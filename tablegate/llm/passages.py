@@ -4,7 +4,9 @@ A seed is a run of eight words.  Every stretch of twenty starting places keeps t
 smallest hash, so two documents that share a run of 27 words also share a seed.  Each seed is
 joined to the first document that holds it.  Per pair of documents, matches that advance in both
 texts are chained, a Fenwick tree finding the best predecessor under gap costs; then the words
-of both texts along the chain are aligned.
+of both texts along the chain are aligned, and the alignment goes on across differences at both
+ends.  A single shared seed is enough to find a passage; one whose equal runs are all shorter than
+27 words may have none.
 """
 
 from __future__ import annotations
@@ -24,10 +26,12 @@ from tablegate.sources.tables import table_path
 
 SEED = 8          # words
 STRETCH = 20      # starting places of which at least one seed is kept
-GAP_COST = 0.2    # points per word that two matches of a chain lie apart, on either side; a match earns SEED
+GAP_COST = 0.08   # points per word that two matches of a chain lie apart, on either side; a match earns SEED, enough for MAX_GAP
 MAX_GAP = 40      # words between two matches beyond which a chain is cut
 MIN_WORDS = 40    # words of a passage
 MIN_SHARE = 0.8   # of the aligned words that must be equal
+DIFFERENCES = 8   # in a row that the ends of a passage may cross: as many as the shortest passage can have
+END_COSTS = 2, 4  # equal words that must make up for a difference at the ends; 4 keeps each end at MIN_SHARE
 WORD_CACHE = 500_000
 
 _hashes: dict[bytes, int] = {}
@@ -108,24 +112,66 @@ def chains(matches: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def _run(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words at the beginning of both texts are equal."""
+    at, width, n = 0, 16, min(len(a), len(b))
+    if not n or a[0] != b[0]:
+        return 0
+    while at < n:
+        end = min(at + width, n)
+        same = a[at:end] == b[at:end]
+        if not same.all():
+            return at + int(same.argmin())
+        at, width = end, 4 * width
+    return n
+
+
+def extend(a: np.ndarray, b: np.ndarray, cost: int) -> tuple[int, int, int]:
+    """Align the beginnings of two texts: words taken of each, and how many are equal.
+
+    An equal word earns a point; a changed, added or missing one costs `cost`.  For each number
+    of differences, the farthest place on every diagonal is kept, as long as its score is at most
+    DIFFERENCES differences below the best.
+    """
+    n = _run(a, b)
+    best, score, paid = (n, n, n), n, 0
+    reached = {0: (n, n)}  # place in a and equal words, by how far b is ahead
+    while reached:
+        paid += cost
+        tried: dict[int, tuple[int, int]] = {}
+        for ahead, (at, equal) in reached.items():
+            for to, start in ((ahead, at + 1), (ahead + 1, at), (ahead - 1, at + 1)):
+                if start <= len(a) and 0 <= start + to <= len(b):
+                    tried[to] = max(tried.get(to, (-1, 0)), (start, equal))
+        reached = {}
+        for ahead, (at, equal) in tried.items():
+            n = _run(a[at:], b[at + ahead:])
+            at, equal = at + n, equal + n
+            if equal - paid > score:
+                best, score = (at, at + ahead, equal), equal - paid
+            if equal - paid >= score - cost * DIFFERENCES:
+                reached[ahead] = at, equal
+    return best
+
+
 def align(chain: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, int, float]:
     """The passage around a chain: start and end in both texts, and the share of equal words."""
     (a0, b0), (a1, b1) = chain[0].tolist(), (chain[-1] + SEED).tolist()
-    n = min(a0, b0)
-    same = a[a0 - n:a0][::-1] == b[b0 - n:b0][::-1]
-    back = n if same.all() else int(same.argmin())
-    n = min(len(a) - a1, len(b) - b1)
-    same = a[a1:a1 + n] == b[b1:b1 + n]
-    on = n if same.all() else int(same.argmin())
-    equal, x, y = back + on, a0, b0
+    within, x, y = 0, a0, b0
     for i, j in [*chain.tolist(), (a1, b1)]:
         if i - x == j - y:  # as many words on both sides: compare them one by one
-            equal += int((a[x:i] == b[y:j]).sum())
+            within += int((a[x:i] == b[y:j]).sum())
         else:
-            equal += sum(m.size for m in SequenceMatcher(None, a[x:i].tolist(), b[y:j].tolist(), False).get_matching_blocks())
+            within += sum(m.size for m in SequenceMatcher(None, a[x:i].tolist(), b[y:j].tolist(), False).get_matching_blocks())
         x, y = i, j
-    start, end, other, stop = a0 - back, a1 + on, b0 - back, b1 + on
-    return start, end, other, stop, equal / max(end - start, stop - other, 1)
+    for cost in END_COSTS:
+        back, other_back, before = extend(a[:a0][::-1], b[:b0][::-1], cost)
+        on, other_on, after = extend(a[a1:], b[b1:], cost)
+        start, end, other, stop = a0 - back, a1 + on, b0 - other_back, b1 + other_on
+        share = (before + within + after) / max(end - start, stop - other, 1)
+        if share >= MIN_SHARE:
+            break
+    return start, end, other, stop, share
 
 
 def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -167,13 +213,18 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
                 a, b = np.frombuffer(row.words, "<u2"), np.frombuffer(row.source_words, "<u2")
                 matches = np.array([(m["at"], m["source_at"]) for m in row.matches], np.int64)
                 covered = np.zeros(len(a), bool)
-                for chain in chains(matches):
+                left = chains(matches)[::-1]
+                while left:
+                    chain = left.pop()
                     if covered[chain[0, 0]:chain[-1, 0] + SEED].all():
                         continue  # within a passage that is already found
                     start, end, other, stop, share = align(chain, a, b)
                     if min(end - start, stop - other) >= MIN_WORDS and share >= MIN_SHARE:
                         covered[start:end] = True
                         rows.append((row.id, start, end, row.source_id, other, stop, share))
+                    elif share < MIN_SHARE and len(chain) > 1:  # its parts may still be passages
+                        cut = 1 + int(np.diff(chain.sum(1)).argmax())
+                        left += [chain[cut:], chain[:cut]]
             yield pd.DataFrame(rows, columns=["id", "start_word", "end_word", "source_id", "source_start", "source_end", "equal_share"])
 
     kind = docs.select(F.col(f"`{id}`")).schema[0].dataType.simpleString()

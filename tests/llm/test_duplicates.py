@@ -93,6 +93,21 @@ def test_repeated_passages_are_found_despite_changes(spark):
     assert passages.shared_passages(docs.limit(0)).count() == 0
 
 
+def test_changed_words_do_not_cut_passages_short(spark):
+    rng = random.Random(8)
+    prose = lambda n: ["w%d" % rng.randrange(10**6) for _ in range(n)]
+    rows, want = [], {}
+    for i in range(20):  # 50 words with one change in the middle, and 400 words with every tenth changed
+        passage = prose(50 if i < 10 else 400)
+        places = {25} if i < 10 else range(5, 400, 10)
+        changed = ["new%d" % k if k in places else w for k, w in enumerate(passage)]
+        rows += [(i, " ".join(prose(60) + passage + prose(60))), (100 + i, " ".join(prose(30) + changed + prose(30)))]
+        want[100 + i] = (i, 30, 30 + len(passage), 60, 60 + len(passage))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: (r.source_id, r.start_word, r.end_word, r.source_start, r.source_end) for r in found} == want
+    assert len(found) == len(want)
+
+
 def test_a_shared_run_of_27_words_shares_a_seed():
     rng = np.random.RandomState(0)
     for _ in range(200):

@@ -63,7 +63,7 @@ def event_driven_cleanse(spark: SparkSession, tables: str) -> DataFrame:
     out = (rows.join(survivors, [*DELIVERY, "zone"])
            .select("path", *DELIVERY, *contract.names, "zone"))
     root = new_work_dir(spark, "event-runs")
-    write_zone(out, root, partition_by=("path",))
+    write_zone(out, root, key="path")
     return spark.read.schema(out.schema).parquet(root).select(*out.columns)
 
 

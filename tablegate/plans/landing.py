@@ -98,7 +98,7 @@ def inferred_column_types(spark: SparkSession, tables: str) -> DataFrame:
 def cleanse_files(judged: DataFrame, root: str) -> DataFrame:
     """Write each delivery's accepted and rejected rows (zones partitioned by file) and read back."""
     schema = StructType([f for f in judged.schema.fields if f.name != "zone"])
-    write_zones(judged, root, partition_by=("file_key",))
+    write_zones(judged, root, key="file_key")
     return read_zones(judged.sparkSession, root, schema)
 
 

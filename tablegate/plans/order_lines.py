@@ -17,8 +17,8 @@ from tablegate.operators import audit, deliveries
 from tablegate.operators.conform import conform, rename_by_position
 from tablegate.operators.judge import (accepted, fence, rejected, rule_checks, rule_ids_where, unknown,
                                        verdict_column, with_zone)
-from tablegate.operators.zones import read_latest, read_zones, write_zones
-from tablegate.session import new_work_dir, shared_root
+from tablegate.operators.zones import merge_deliveries, read_zones, write_zones
+from tablegate.session import new_work_dir
 from tablegate.sources.tables import read_table
 
 META = ("source_key", "line_no", "landed_at")
@@ -248,7 +248,7 @@ def _zone_schema(df: DataFrame) -> StructType:
 def cleanse(judged_rows: DataFrame, root: str) -> DataFrame:
     """Write judged rows to both zones under ``root`` (partitioned by source file), read them back."""
     schema = _zone_schema(judged_rows)
-    write_zones(judged_rows, root, partition_by=("source_key",))
+    write_zones(judged_rows, root)
     return read_zones(judged_rows.sparkSession, root, schema)
 
 
@@ -262,33 +262,12 @@ def cleanse_order_lines_parity(spark: SparkSession, tables: str) -> DataFrame:
     return cleanse(judged(spark, tables, "drop"), new_work_dir(spark, "cleanse-parity"))
 
 
-def apply_deliveries(judged_rows: DataFrame, root: str) -> None:
-    """Merge deliveries into the zones under ``root``: each file keeps only its latest delivery.
-
-    Within the input only each file's latest delivery counts, and only if it is not older
-    than the delivery the zones already hold for that file.  Dynamic partition overwrite
-    replaces that file's folders; readers drop whatever an older delivery left in a zone
-    the new one has no rows for.  Applying a delivery again, or the same deliveries in
-    other groupings, leaves the same zones.
-    """
-    newest = deliveries.latest_deliveries(judged_rows)
-    spark = judged_rows.sparkSession
-    schema = _zone_schema(judged_rows)
-    shared_root(spark)
-    held = read_zones(spark, root, schema).groupBy("source_key").agg(F.max("landed_at").alias("_held"))
-    # One row per file; checkpointed so the write does not read the folders it replaces.
-    held = held.checkpoint(eager=True)
-    fresh = (newest.join(held, "source_key", "left")
-             .where(F.col("_held").isNull() | (F.col("landed_at") >= F.col("_held")))
-             .drop("_held"))
-    write_zones(fresh, root, partition_by=("source_key",), dynamic=True)
-
-
 def reload_redelivered_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Both zones after merging all deliveries: every file's latest one."""
     rows = judged(spark, tables, "reject")
     root = new_work_dir(spark, "reload")
-    apply_deliveries(rows, root)
-    return read_latest(spark, root, _zone_schema(rows))
+    merge_deliveries(rows, root)
+    return read_zones(spark, root, _zone_schema(rows))
 
 
 def split_preview(spark: SparkSession, tables: str, accepted_rows: int = 10, rejected_rows: int = 50) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablegate.contract import Contract
-from tablegate.operators import audit, deliveries
+from tablegate.operators import audit
 from tablegate.operators.conform import conform, rename_by_position
 from tablegate.operators.judge import rule_checks, with_zone
-from tablegate.operators.zones import read_latest
-from tablegate.streaming.sinks import VersionedSink, write_batch
+from tablegate.operators.zones import merge_deliveries, read_zones
+from tablegate.streaming.sinks import VersionedSink
 
 META = ("source_key", "line_no", "landed_at")
 
@@ -108,18 +108,16 @@ def read_value_frequencies(spark: SparkSession, sink_path: str) -> DataFrame:
 # --- merge deliveries into zones ---------------------------------------------------------
 
 class DeliveryMerge:
-    """foreachBatch target: judged rows of each batch's newest delivery per file go to
-    ``<root>/zone=<zone>/source_key=<key>/batch_id=<n>``.  A delivery spread over several
-    batches keeps all its parts; readers see, per file, only its latest delivery."""
+    """foreachBatch target: judged rows of each batch's newest delivery per file replace what
+    older deliveries left in either zone.  A delivery spread over several batches keeps all its
+    parts; a replayed batch replaces only its own part."""
 
     def __init__(self, root: str, contract: Contract):
         self.root = root
         self.contract = contract
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        judged = with_zone(_conformed(batch, self.contract), self.contract, "reject")
-        newest = deliveries.latest_deliveries(judged)
-        write_batch(newest, batch_id, self.root, partition_by=("zone", "source_key"))
+        merge_deliveries(with_zone(_conformed(batch, self.contract), self.contract), self.root, part=batch_id, whole=False)
 
 
 def start_delivery_merge(raw: DataFrame, contract: Contract, root: str, checkpoint: str,
@@ -129,5 +127,5 @@ def start_delivery_merge(raw: DataFrame, contract: Contract, root: str, checkpoi
 
 def read_merged_zones(spark: SparkSession, root: str, schema) -> DataFrame:
     """Both zones as readers see them: per source file only its latest delivery."""
-    return read_latest(spark, root, schema)
+    return read_zones(spark, root, schema)
 

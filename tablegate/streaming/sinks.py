@@ -20,12 +20,9 @@ from pyspark.sql import functions as F
 from tablegate.session import path_exists
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if partition_by:
-        out = out.hint("rebalance", *partition_by)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, "batch_id").parquet(path))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 class VersionedSink:

@@ -133,9 +133,25 @@ def test_landing_stream_takes_each_csv_once(spark, scratch):
     put(root, "bronce/orders/a.csv", [(9, 1)], 1_600_000_400)
     put(root, "bronce/orders/e+f.csv", [(6, 2)], 1_600_000_500)
     run(landing_stream.start_ingest(spark, contract, root, zones, cp))
-    schema = landing_stream.judge_files(
-        spark.createDataFrame([], "source_key string, landed_at timestamp_ntz, body string"), contract).drop("zone").schema
+    schema = order_lines._zone_schema(order_lines.judged(spark, tables(SCALE)).drop("line_no"))
     from tablegate.operators.zones import read_zones
     got = sorted((r.source_key, r.row_id, r.zone) for r in read_zones(spark, zones, schema).collect())
     assert got == [("bronce/orders/2020/01/b c.csv", 3, "accepted"), ("bronce/orders/a.csv", 1, "accepted"),
                    ("bronce/orders/a.csv", 2, "rejected"), ("bronce/orders/e+f.csv", 6, "accepted")]
+
+
+def test_landing_stream_reports_hidden_names_and_takes_odd_ones(spark, scratch):
+    contract = load_contract(spark, tables(SCALE))
+    root = f"{scratch}/landing"
+    put(root, "bronce/orders/_a.csv", [(1, 3)], 1_600_000_000)
+    put(root, "bronce/orders/.old/b.csv", [(2, 3)], 1_600_000_000)
+    put(root, "bronce/orders/c[1]{x}*?.csv", [(3, 3)], 1_600_000_000)
+    put(root, "bronce/orders/c1x.csv", [(4, 3)], 1_600_000_000)
+    with open(f"{root}/bronce/orders/short.csv", "w", encoding="utf-8") as file:  # a header without its last name
+        file.write(HEADER.replace(",Profit", "") + LINE.format(n=5, q=1))
+    run(landing_stream.start_ingest(spark, contract, root, f"{scratch}/zones", f"{scratch}/cp", max_files_per_trigger=2))
+    from tablegate.operators.zones import read_zones
+    schema = order_lines._zone_schema(order_lines.judged(spark, tables(SCALE)).drop("line_no"))
+    assert sorted((r.source_key, r.row_id) for r in read_zones(spark, f"{scratch}/zones", schema).collect()) == [
+        ("bronce/orders/c1x.csv", 4), ("bronce/orders/c[1]{x}*?.csv", 3)]
+    assert sorted(r.path.split("/orders/")[1] for r in landing_stream.hidden_files(spark, root).collect()) == [".old/b.csv", "_a.csv"]

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from conftest import tables
 from oracle import rows_of_spark
-from tablegate.operators.zones import read_latest, read_zones, write_zones, zone_path
+from tablegate.operators.zones import merge_deliveries, read_zones, write_zones, zone_path
 from tablegate.plans import order_lines
-from tablegate.plans.order_lines import apply_deliveries, cleanse, judged
+from tablegate.plans.order_lines import cleanse, judged
 
 SCALE = "sf0.001"
 
@@ -40,7 +40,7 @@ def test_empty_reject_zone_keeps_its_schema(spark, scratch):
     write_zones(rows, f"{scratch}/z")
     back = spark.read.parquet(zone_path(f"{scratch}/z", "rejected"))
     assert back.count() == 0
-    assert set(back.columns) == set(rows.columns) - {"zone"}
+    assert set(back.columns) == set(rows.columns) - {"zone"} | {"file", "part"}  # and the names of the folders
 
 
 def test_parity_accepts_the_same_rows(spark):
@@ -67,24 +67,67 @@ def test_reload_keeps_only_latest_delivery(spark, scratch):
     schema, key, first, second, others = _deliveries(spark, scratch)
     root = f"{scratch}/reload"
     zone_schema = order_lines._zone_schema(first)
-    apply_deliveries(first.unionByName(others), root)
-    apply_deliveries(second, root)
-    out = read_latest(spark, root, zone_schema)
+    merge_deliveries(first.unionByName(others), root)
+    merge_deliveries(second, root)
+    out = read_zones(spark, root, zone_schema)
     before = rows_of_spark(out)
     mine = out.where(F.col("source_key") == key)
     assert mine.select("landed_at").distinct().count() == 1
     assert mine.count() == second.count() and mine.where("zone = 'rejected'").count() == 0
     assert out.where(F.col("source_key") != key).count() == others.count()
     # applying an older delivery again, or everything at once, changes nothing
-    apply_deliveries(first, root)
-    again = read_latest(spark, root, zone_schema)
+    merge_deliveries(first, root)
+    again = read_zones(spark, root, zone_schema)
     assert rows_of_spark(again) == before
     root2 = f"{scratch}/reload2"
-    apply_deliveries(first.unionByName(second).unionByName(others), root2)
-    once = read_latest(spark, root2, zone_schema)
+    merge_deliveries(first.unionByName(second).unionByName(others), root2)
+    once = read_zones(spark, root2, zone_schema)
     assert rows_of_spark(once) == before
 
 
 def test_read_zones_of_missing_root_is_empty(spark, scratch):
     schema = order_lines._zone_schema(judged(spark, tables(SCALE)))
     assert read_zones(spark, f"{scratch}/nothing", schema).count() == 0
+
+
+def on_disk(spark, root, zone):
+    """Rows of one zone as stored, without what the library leaves out when it reads them."""
+    rows = spark.read.option("mergeSchema", "true").parquet(zone_path(root, zone))
+    return rows.where("placeholder IS NULL") if "placeholder" in rows.columns else rows
+
+
+def test_a_delivery_without_rejects_leaves_none_on_disk(spark, scratch):
+    rows = judged(spark, tables(SCALE))
+    key = rows.where("zone = 'rejected'").select("source_key").first().source_key
+    clean = (rows.where((F.col("source_key") == key) & (F.col("zone") == "accepted"))
+             .withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 1 DAY")))
+    assert clean.count()
+    for start in (write_zones, merge_deliveries):  # files first written by a whole run, or merged one by one
+        root = f"{scratch}/{start.__name__}"
+        start(rows, root)
+        others = {z: on_disk(spark, root, z).where(F.col("source_key") != key).select("file", F.input_file_name()).distinct().collect()
+                  for z in ("accepted", "rejected")}
+        merge_deliveries(clean, root)
+        assert on_disk(spark, root, "rejected").where(F.col("source_key") == key).count() == 0
+        assert on_disk(spark, root, "accepted").where(F.col("source_key") == key).count() == clean.count()
+        for zone, files in others.items():  # the folders of other files are as they were
+            assert set(on_disk(spark, root, zone).where(F.col("source_key") != key).select("file", F.input_file_name()).distinct().collect()) == set(files)
+
+
+def test_parts_of_a_delivery_add_up_and_replace_older_parts(spark, scratch):
+    # made-up rows of one file: two parts of a first delivery, then two of a second one without rejects
+    def part(number, day, values, zone):
+        rows = spark.createDataFrame([("f" * 3000, v, zone) for v in values], "source_key string, n int, zone string")
+        merge_deliveries(rows.withColumn("landed_at", F.to_timestamp_ntz(F.lit(f"2020-01-0{day} 00:00:00"))), f"{scratch}/z", number, whole=False)
+
+    schema = spark.createDataFrame([], "source_key string, n int, landed_at timestamp_ntz").schema
+    held = lambda: sorted((r.n, r.zone) for r in read_zones(spark, f"{scratch}/z", schema).collect())
+    part(0, 1, [1, 2], "rejected")
+    part(1, 1, [3], "accepted")
+    assert held() == [(1, "rejected"), (2, "rejected"), (3, "accepted")]
+    part(2, 2, [4], "accepted")
+    part(3, 2, [5], "accepted")
+    part(3, 2, [5], "accepted")  # replayed
+    part(4, 1, [6], "accepted")  # too late
+    assert held() == [(4, "accepted"), (5, "accepted")]
+    assert on_disk(spark, f"{scratch}/z", "rejected").count() == 0

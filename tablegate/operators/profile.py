@@ -1,11 +1,9 @@
 """Column profiles: counts, missing share, moments, exact medians and modes.
 
 Moments, extremes and counts of all columns come from one ``agg`` (partial
-aggregates per partition, merged in one small final step).  Exact medians and
-modes come from one frequency table of (column, value) counts, so a value that
-holds a third of the rows is one row, and the median's rank search runs over
-range buckets of distinct values (see ``ranking.cumulative``), never over one
-task holding a whole column.
+aggregates per partition, merged in one small final step), exact medians from
+repeated range counts (see ``medians``).  Modes come from one frequency table of
+(column, value) counts, so a value that holds a third of the rows is one row.
 """
 
 from __future__ import annotations
@@ -17,40 +15,13 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.stats import round_half_even, sample_kurtosis, sample_skewness
 from tablegate.operators.columns import column_names_frame, kind_of, numeric_columns, present, typed_value_counts
-from tablegate.operators.ranking import cumulative
-from tablegate.session import shared_root
+from tablegate.operators.medians import medians
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_name, n, median) for numeric columns; the mean of the two middle values when n is even."""
-    columns = numeric_columns(df) if columns is None else list(columns)
-    names = column_names_frame(df, columns).select("column_name")
-    if not columns:
-        return names.select("column_name", F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("double").alias("median"))
-    return medians_from_counts(typed_value_counts(df, columns), names)
-
-
-def medians_from_counts(counts: DataFrame, names: DataFrame) -> DataFrame:
-    """Exact medians from a (column_name, whole, num, txt, n) frequency table of numeric columns."""
-    freq = (counts.where(F.col("whole").isNotNull() | F.col("num").isNotNull())
-            .select("column_name", F.coalesce(F.col("whole").cast("double"), F.col("num")).alias("v"), "n"))
-    ranked = cumulative(freq, "column_name", "v", "n")
-    sizes = freq.groupBy("column_name").agg(F.sum("n").alias("total"))
-    # 1-based ranks of the middle value(s): equal when the count is odd.
-    k1 = F.floor((F.col("total") + 1) / 2)
-    k2 = F.floor(F.col("total") / 2) + 1
-    hit = ranked.join(F.broadcast(sizes), "column_name")
-
-    def at(k):
-        return (F.col("rank_lo") < k) & (k <= F.col("rank_hi"))
-
-    picks = hit.where(at(k1) | at(k2)).groupBy("column_name").agg(
-        F.max(F.when(at(k1), F.col("v"))).alias("_v1"), F.max(F.when(at(k2), F.col("v"))).alias("_v2"),
-        F.max("total").alias("total"))
-    med = picks.select("column_name", F.col("total").cast("bigint").alias("n"),
-                       ((F.col("_v1") + F.col("_v2")) / 2).alias("median"))
-    return (names.join(med, "column_name", "left")
-            .select("column_name", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"), "median"))
+    found = medians(df, numeric_columns(df) if columns is None else list(columns))
+    return df.sparkSession.createDataFrame([(c, *m) for c, m in found.items()], "column_name string, n bigint, median double")
 
 
 def column_modes(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -61,11 +32,7 @@ def column_modes(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     """
     columns = list(df.columns) if columns is None else list(columns)
     names = column_names_frame(df, columns).select("column_name")
-    return modes_from_counts(typed_value_counts(df, columns), names)
-
-
-def modes_from_counts(counts: DataFrame, names: DataFrame) -> DataFrame:
-    best = counts.groupBy("column_name").agg(
+    best = typed_value_counts(df, columns).groupBy("column_name").agg(
         F.min_by(F.struct("whole", "num", "txt", "n"),
                  F.struct((-F.col("n")).alias("neg_n"), "whole", "num", "txt")).alias("_m"))
     text = F.coalesce(F.col("_m.whole").cast("string"), F.col("_m.num").cast("string"), F.col("_m.txt"))
@@ -120,12 +87,8 @@ def profile(df: DataFrame, decimals: int = 2) -> DataFrame:
             stats = [none.alias(k) for k in ("mean", "min", "max", "skewness", "kurtosis", "stddev")]
         items.append(F.struct(*common, *stats))
     base = row.select(F.inline(F.array(*items)))
-    # Every column is counted once; the saved counts serve both medians and modes.
-    shared_root(df.sparkSession)
-    counts = typed_value_counts(df).checkpoint()
-    names = column_names_frame(df, df.columns).select("column_name")
-    medians = medians_from_counts(counts, names).select("column_name", r(F.col("median")).alias("median"))
-    modes = modes_from_counts(counts, names).select("column_name", "mode")
-    out = base.join(F.broadcast(medians), "column_name", "left").join(F.broadcast(modes), "column_name", "left")
+    middle = exact_medians(df).select("column_name", r(F.col("median")).alias("median"))
+    modes = column_modes(df).select("column_name", "mode")
+    out = base.join(F.broadcast(middle), "column_name", "left").join(F.broadcast(modes), "column_name", "left")
     return out.select("column_name", "pos", "dtype", "n", "nulls", "null_pct", "mean", "median", "mode",
                       "min", "max", "skewness", "kurtosis", "stddev")

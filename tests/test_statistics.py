@@ -123,14 +123,19 @@ def test_profile_matches_pandas(spark):
     assert p["nulls"] == int(s.isna().sum())
 
 
-def test_median_with_many_buckets(spark, monkeypatch):
-    from tablegate.operators import ranking
-    monkeypatch.setattr(ranking, "TARGET_ROWS_PER_BUCKET", 50)
-    values = [float(v) for v in np.random.default_rng(3).integers(0, 300, 1001)]
-    got = exact_medians(frame(spark, values)).first()
-    assert got.median == float(np.median(values)) and got.n == 1001
-    even = values[:1000]
-    assert exact_medians(frame(spark, even)).first().median == float(np.median(even))
+def test_medians_by_repeated_range_counts(spark, monkeypatch):
+    from tablegate.operators import medians
+    rng = np.random.default_rng(3)
+    columns = {"ties": rng.integers(0, 300, 5000), "spread": np.exp(rng.normal(0, 90, 5000)), "one": np.full(5000, 7),
+               "two": np.repeat([1, 2], 2500), "hot": np.where(rng.random(5000) < 0.4, 0, rng.normal(size=5000)),
+               "ends": np.repeat([-np.inf, 0, np.inf], [2400, 101, 2499]), "gap": np.r_[np.arange(2500), 1e9 + np.arange(2500)]}
+    frame = spark.createDataFrame(pd.DataFrame({k: v.astype(float) for k, v in columns.items()} | {"id": np.arange(5000)})).repartition(7)
+    monkeypatch.setattr(medians, "STEPS", 20)
+    for most in (50_000, 40):  # all values sorted at once, or searched in several passes
+        monkeypatch.setattr(medians, "SORTED", most)
+        for rows in (frame.drop("id"), frame.where("id > 0").drop("id")):
+            want = rows.toPandas().median()
+            assert {r.column_name: (r.n, r.median) for r in exact_medians(rows).collect()} == {c: (rows.count(), want[c]) for c in columns}
 
 
 def test_index_series_with_many_buckets(spark, monkeypatch):

@@ -32,6 +32,7 @@ MIN_WORDS = 40    # words of a passage
 MIN_SHARE = 0.8   # of the aligned words that must be equal
 DIFFERENCES = 8   # in a row that the ends of a passage may cross: as many as the shortest passage can have
 END_COSTS = 2, 4  # equal words that must make up for a difference at the ends; 4 keeps each end at MIN_SHARE
+NEAR = 48         # words around a lone seed that are searched for common words first
 WORD_CACHE = 500_000
 
 _hashes: dict[bytes, int] = {}
@@ -154,6 +155,21 @@ def extend(a: np.ndarray, b: np.ndarray, cost: int) -> tuple[int, int, int]:
     return best
 
 
+def promising(at: int, other: int, a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether a passage can lie around a lone seed at `at` and `other`, judged by common words nearby.
+
+    A passage has MIN_SHARE * MIN_WORDS = 32 equal words, of which the seed holds SEED.  An end within
+    NEAR = 48 words needs its equal words there.  An end that goes on further has more than 24 of them: a
+    path of e equal words and d differences is followed only while e - 2 * d > -20 (END_COSTS and
+    DIFFERENCES), and 48 words with e < 25 take d > 23.  The same bound keeps d under 34, so that
+    the equal words lie within the next 2 * NEAR words of the other text.
+    """
+    after, before = set(b[other + SEED:other + SEED + 2 * NEAR].tolist()), set(b[max(other - 2 * NEAR, 0):other].tolist())
+    common = sum(map(after.__contains__, a[at + SEED:at + SEED + NEAR].tolist())) + \
+        sum(map(before.__contains__, a[max(at - NEAR, 0):at].tolist()))
+    return common + SEED >= MIN_SHARE * MIN_WORDS
+
+
 def align(chain: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, int, float]:
     """The passage around a chain: start and end in both texts, and the share of equal words."""
     (a0, b0), (a1, b1) = chain[0].tolist(), (chain[-1] + SEED).tolist()
@@ -218,6 +234,8 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
                     chain = left.pop()
                     if covered[chain[0, 0]:chain[-1, 0] + SEED].all():
                         continue  # within a passage that is already found
+                    if len(chain) == 1 and not promising(*chain[0].tolist(), a, b):
+                        continue
                     start, end, other, stop, share = align(chain, a, b)
                     if min(end - start, stop - other) >= MIN_WORDS and share >= MIN_SHARE:
                         covered[start:end] = True

@@ -154,3 +154,30 @@ def test_groups_stay_small_when_many_vectors_probe_a_short_list(spark, monkeypat
     rows = [(i, v.tolist(), 1) for i, v in enumerate(np.random.RandomState(4).randn(1200, 3))]
     vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
     assert sizes and max(sizes) < 2 * vectors.BLOCK
+
+
+def test_no_passage_lies_around_a_seed_without_common_words():
+    rng, skipped, found = random.Random(11), 0, 0
+    for _ in range(6000):
+        sides = []
+        for _ in range(2):  # words before and after the seed: copied with a changing share of differences
+            a, b, n = [], [], rng.randint(0, 80)
+            rate = rng.choice([0.05, 0.15, 0.25, 0.4, 1.0])
+            while len(a) < n:
+                word = rng.randrange(1000)
+                if rng.random() >= rate:
+                    a.append(word), b.append(word)
+                else:
+                    change = rng.randrange(3)
+                    a += [word] * (change != 1)
+                    b += [word + 1000] * (change != 0)
+            sides.append((a, b))
+        seed = list(range(5000, 5008))
+        a, b = (np.array(sides[0][i][::-1] + seed + sides[1][i], "<u2") for i in (0, 1))
+        at = len(sides[0][0]), len(sides[0][1])
+        start, end, other, stop, share = passages.align(np.array([at]), a, b)
+        passage = min(end - start, stop - other) >= passages.MIN_WORDS and share >= passages.MIN_SHARE
+        promising = passages.promising(*at, a, b)
+        assert promising or not passage
+        skipped, found = skipped + (not promising), found + passage
+    assert skipped > 1000 and found > 1000

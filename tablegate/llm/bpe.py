@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm.vocabulary import (WHITE_SPACE, Vocabulary, character_ranges, parts, read_tokenizer, token_texts,
-                                      tokenizer_file)
+from tablegate.llm.vocabulary import (WHITE_SPACE, Vocabulary, character_ranges, newer_characters, parts, read_tokenizer,
+                                      token_texts, tokenizer_file)
 from tablegate.sources.tables import table_path
 
 WORD_CACHE = 250_000     # encoded words a worker remembers
@@ -47,6 +47,8 @@ class SpeculativeEncoder:
                 table[spelled] = i
             self._reach[spelled[:2]] = max(self._reach.get(spelled[:2], 1), len(spelled))
         self._special = re.compile("(" + "|".join(map(re.escape, v.special)) + ")") if v.special else None
+        self._newer_lower = newer_characters()[1]
+        self._newer = re.compile(f"[{''.join(map(chr, self._newer_lower)) or chr(0xFFFF)}]").search
         self._astral = re.compile("[\U00010000-\U0010ffff]").search
         self._find_words, self._find_any_words = word_pattern(0xFFFF).findall, word_pattern(0x10FFFF).findall
         self._fixed = {text: np.uint32(i).tobytes() for text, i in v.special.items()}
@@ -63,6 +65,8 @@ class SpeculativeEncoder:
             elif part:
                 # one letter at a time, a capital sigma never becomes a final sigma
                 lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                if self._newer(lower):
+                    lower = lower.translate(self._newer_lower)
                 out += (self._find_any_words if self._astral(lower) else self._find_words)(lower)
         return out
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 import sys
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm.vocabulary import Vocabulary, byte_letters, parts, read_tokenizer, tokenizer_file
+from tablegate.llm.vocabulary import Vocabulary, byte_letters, category, parts, read_tokenizer, tokenizer_file
 from tablegate.sources.tables import table_path
 
 WORD_CACHE = 400_000     # counted words a worker remembers
@@ -75,8 +74,8 @@ def character_classes() -> np.ndarray:
     """The class of every code point."""
     kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     for code in range(sys.maxunicode + 1):
-        if (category := unicodedata.category(chr(code))[0]) in "LN":
-            kinds[code] = LETTER if category == "L" else NUMBER
+        if (kind := category(chr(code))) in "LN":
+            kinds[code] = LETTER if kind == "L" else NUMBER
     # Unicode's White_Space property
     kinds[[*range(9, 14), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = SPACE
     for letters, kind in ((" ", BLANK), ("stmd", STMD), ("rv", RV), ("e", E), ("l", L), ("'", QUOTE)):

@@ -8,8 +8,10 @@ import os
 import sys
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 # Code points that \s matches in the tokenizers' patterns: Unicode's White_Space property.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -35,11 +37,32 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
-def character_ranges(category: str, last: int = sys.maxunicode) -> str:
-    """The characters up to `last` whose Unicode category starts with `category`, as ranges for a regex set."""
+@cache
+def newer_characters() -> tuple[dict[str, str], dict[int, str]]:
+    """What the tokenizers library knows of characters that Python's Unicode tables lack.
+
+    The category, L or N, of letters and numbers, and the lower case of capitals, by code point.
+    All are below 0x40000, as Unicode has assigned no letters beyond.
+    """
+    unknown = "".join(filter(lambda c: unicodedata.category(c) == "Cn", map(chr, range(0x40000))))
+    categories = {}
+    for category in "LN":
+        rest = pre_tokenizers.Split(Regex(rf"\p{{{category}}}+"), "removed").pre_tokenize_str(unknown)
+        categories |= dict.fromkeys(set(unknown).difference(*(piece for piece, _ in rest)), category)
+    lower = normalizers.Lowercase().normalize_str(unknown)
+    return categories, {ord(a): b for a, b in zip(unknown, lower, strict=True) if a != b}
+
+
+def category(character: str) -> str:
+    """The first letter of the character's Unicode category, as the tokenizers library sees it."""
+    return newer_characters()[0].get(character) or unicodedata.category(character)[0]
+
+
+def character_ranges(wanted: str, last: int = sys.maxunicode) -> str:
+    """The characters up to `last` whose Unicode category starts with `wanted`, as ranges for a regex set."""
     out, start = [], None
     for code in range(last + 2):
-        inside = code <= last and unicodedata.category(chr(code))[0] == category
+        inside = code <= last and category(chr(code)) == wanted
         if inside and start is None:
             start = code
         elif not inside and start is not None:

@@ -44,6 +44,16 @@ def test_counter_equals_the_library():
     assert TokenCounter(read_tokenizer(path)).count(texts).tolist() == want
 
 
+def test_every_character_is_split_as_by_the_library(words):
+    library, ours = words
+    texts = [f"{c} a{c}b {c}'ll {c}1" for c in map(chr, range(0x110000)) if not "\ud800" <= c <= "\udfff"]
+    got, want = ours.encode(texts), library.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, a, b in zip(texts, got, want) if a != np.array(b.ids, "<u4").tobytes()] == []
+    path = tokenizer_file("byte_bpe_50k.json")
+    got, want = TokenCounter(read_tokenizer(path)).count(texts).tolist(), Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [t for t, a, b in zip(texts, got, want) if a != len(b.ids)] == []
+
+
 def test_columns_pass_and_nulls_are_empty(spark):
     docs = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "Hello there", 5), (3, "Hello there", 5), (None, "Hello", None)],
                                  "doc_id long, text string, n_tokens int")

@@ -1,8 +1,9 @@
 """Removal of repeated lines by overlapping windows of three lines.
 
 Every three consecutive lines form a window.  Windows that occur more than once anywhere keep
-their first occurrence; the lines that later occurrences cover are removed.  Single lines that
-merely recur, such as a heading, stay.
+their first occurrence; the lines that later occurrences cover are removed.  An occurrence that
+overlaps the first one, as in a line repeated many times, loses only what lies behind it.  Single
+lines that merely recur, such as a heading, stay.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablegate.llm.components import saved
 from tablegate.sources.tables import table_path
 
 WINDOW = 3  # lines
@@ -52,9 +54,12 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
     value, lines = F.col(f"`{text}`"), [c for c in docs.columns if c != removed]
     key = [F.col(f"`{id}`").alias("_id"), F.xxhash64(value).alias("_hash")]
     windows = docs.select(*key, F.inline(_windows(value)))
-    place = F.struct("_id", "_hash", "start")
-    first = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = windows.join(first, ["h1", "h2"]).where(place > F.col("first"))
+    place = F.struct("_id", "_hash", "start", "end")
+    # saved, so that the join deals out both sides afresh and can split a window that many documents hold
+    first = saved(windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last"))
+    same = F.col("_id").eqNullSafe(F.col("first._id")) & F.col("_hash").eqNullSafe(F.col("first._hash"))
+    behind = F.when(same, F.greatest("start", F.col("first.end") + 1)).otherwise(F.col("start"))
+    later = windows.join(first, ["h1", "h2"]).where(place > F.col("first")).withColumn("start", behind)
     covered = (later.groupBy("_id", "_hash").agg(F.flatten(F.collect_list(F.sequence("start", "end"))).alias("_covered"))
                .withColumnsRenamed({"_id": "_doc", "_hash": "_text"}))
 

@@ -73,11 +73,27 @@ def test_lines_covered_by_later_windows_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lines_removed string")
     got = {(r.doc_id, r.text, r.lines_removed) for r in remove_repeated_lines(docs).collect()}
     # a missing id sorts first, so its lines are the ones that stay
-    assert got == {(None, "a\nb\nc\nq", 0), (1, "x\ny", 3), (2, "d", 4), (3, "a\nb\nz", 0), (4, None, 0), (5, "", 0), (6, "r", 4),
+    assert got == {(None, "a\nb\nc\nq", 0), (1, "x\ny", 3), (2, "d", 4), (3, "a\nb\nz", 0), (4, None, 0), (5, "", 0), (6, "r\nr\nr", 2),
                    (7, "c\nd\na\nb", 0)}
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_equal_removing_window_by_window(spark):
+    rng = random.Random(12)
+    texts = [[rng.choice("abcd ") for _ in range(rng.randrange(14))] for _ in range(150)]
+    first, want = {}, {}
+    for i, lines in enumerate(texts):
+        full, gone = [k for k, line in enumerate(lines) if line != " "], set()
+        for places in zip(full, full[1:], full[2:]):
+            window = tuple(lines[k] for k in places)
+            source, end = first.setdefault(window, (i, places[-1]))
+            if (source, end) != (i, places[-1]):
+                gone |= set(range(max(places[0], end + 1) if source == i else places[0], places[-1] + 1))
+        want[i] = ("\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone))
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc_id int, text string")
+    assert {r.doc_id: (r.text, r.lines_removed) for r in remove_repeated_lines(docs).collect()} == want
+
+
 def test_repeated_passages_are_found_despite_changes(spark):
     rng = random.Random(5)
     prose = lambda n: ["w%d" % rng.randrange(10**6) for _ in range(n)]

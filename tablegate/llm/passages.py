@@ -7,6 +7,10 @@ texts are chained, a Fenwick tree finding the best predecessor under gap costs;
 of both texts along the chain are aligned, and the alignment goes on across differences at both
 ends.  A single shared seed is enough to find a passage; one whose equal runs are all shorter than
 27 words may have none.
+
+The seeds of a passage can each have another first holder, none of which holds the passage.  So
+seeds outside all passages found are looked up once more, now in runs of neighbouring seeds, each
+joined to the first document that holds the whole run.
 """
 
 from __future__ import annotations
@@ -33,7 +37,9 @@ MIN_SHARE = 0.8   # of the aligned words that must be equal
 DIFFERENCES = 8   # in a row that the ends of a passage may cross: as many as the shortest passage can have
 END_COSTS = 2, 4  # equal words that must make up for a difference at the ends; 4 keeps each end at MIN_SHARE
 NEAR = 48         # words around a lone seed that are searched for common words first
+RUN = 5           # neighbouring seeds that are looked up together, at most
 WORD_CACHE = 500_000
+PLACES = ["start_word", "end_word", "source_start", "source_end", "equal_share"]
 
 _hashes: dict[bytes, int] = {}
 
@@ -190,14 +196,103 @@ def align(chain: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[int, int, in
     return start, end, other, stop, share
 
 
+def passages_between(matches: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, float]]:
+    """Start and end in both texts and share of equal words of each passage around the matches."""
+    covered, found = np.zeros(len(a), bool), []
+    left = chains(matches)[::-1]
+    while left:
+        chain = left.pop()
+        if covered[chain[0, 0]:chain[-1, 0] + SEED].all():
+            continue  # within a passage that is already found
+        if len(chain) == 1 and not promising(*chain[0].tolist(), a, b):
+            continue
+        start, end, other, stop, share = align(chain, a, b)
+        if min(end - start, stop - other) >= MIN_WORDS and share >= MIN_SHARE:
+            covered[start:end] = True
+            found.append((start, end, other, stop, share))
+        elif share < MIN_SHARE and len(chain) > 1:  # its parts may still be passages
+            cut = 1 + int(np.diff(chain.sum(1)).argmax())
+            left += [chain[cut:], chain[:cut]]
+    return found
+
+
+def _compared(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Pairs (id, source_id, matches) with the passages found, and the places and hashes of loose seeds.
+
+    Seeds deep within a passage are not loose: whatever shares them and words outside the passage
+    also shares MIN_WORDS words of it.
+    """
+    sides = (pairs.join(words.select(F.col("id").alias("source_id"), F.col("words").alias("source_words")), "source_id")
+             .join(words, "id"))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for row in batch.itertuples():
+                a, b = np.frombuffer(row.words, "<u2"), np.frombuffer(row.source_words, "<u2")
+                matches = np.array([(m["at"], m["source_at"]) for m in row.matches], np.int64)
+                found = passages_between(matches, a, b)
+                at = np.unique(matches[:, 0])
+                for start, end, *_ in found:
+                    at = at[(at < start + MIN_WORDS) | (at + SEED > end - MIN_WORDS)]
+                seed = [xxhash.xxh64_intdigest(a[i:i + SEED].tobytes()) for i in at.tolist()]
+                rows.append((row.id, row.source_id, *([f[k] for f in found] for k in range(5)), at, np.array(seed, np.uint64).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["id", "source_id", *PLACES, "at", "seed"])
+
+    kind = words.schema["id"].dataType.simpleString()
+    return sides.mapInPandas(find, f"id {kind}, source_id {kind}, start_word array<int>, end_word array<int>, source_start array<int>, "
+                                   "source_end array<int>, equal_share array<double>, at array<int>, seed array<long>")
+
+
+def seed_runs(at: np.ndarray, seed: np.ndarray, passages: list[tuple[int, int]]) -> list[tuple[int, list[int], bool]]:
+    """Runs of 2 to RUN neighbouring seeds: hash, places, and whether all lie outside the passages.
+
+    Neighbours are at most MAX_GAP words apart, and a run ends once it spans MIN_WORDS words.
+    """
+    at, once = np.unique(at, return_index=True)
+    seed, free = seed[once], np.ones(len(at), bool)
+    for start, end in passages:
+        free &= (at < start) | (at + SEED > end)
+    places, names, free, runs = at.tolist(), seed.tolist(), free.tolist(), []
+    for i in range(len(places)):
+        for j in range(i + 1, min(i + RUN, len(places))):
+            if places[j] - places[j - 1] > MAX_GAP + SEED:
+                break
+            runs.append((xxhash.xxh64_intdigest(repr(names[i:j + 1])) - 2**63, places[i:j + 1], all(free[i:j + 1])))
+            if places[j] + SEED - places[i] >= MIN_WORDS:
+                break
+    return runs
+
+
+def _pairs_by_runs(compared: DataFrame) -> DataFrame:
+    """Pairs (id, source_id, matches) of documents and the first holders of their runs of free seeds."""
+    kind = compared.schema["id"].dataType.simpleString()
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([(row.id, *run) for row in batch.itertuples()
+                                for run in seed_runs(row.at, row.seed, list(zip(row.start_word, row.end_word)))],
+                               columns=["id", "run", "at", "free"])
+
+    of_text = compared.groupBy("id").agg(F.collect_list(F.struct("at", "seed", "start_word", "end_word")).alias("x"))
+    held = saved(of_text.select("id", *(F.flatten(f"x.{c}").alias(c) for c in ("at", "seed", "start_word", "end_word")))
+                 .where(F.size("at") > 1).mapInPandas(runs, f"id {kind}, run long, at array<int>, free boolean"))
+    first = saved(held.groupBy("run").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.when(F.col("free"), F.col("id"))).alias("last"))
+                  .where("first.id < last"))
+    matches = F.arrays_zip("at", F.col("first.at").alias("source_at"))
+    return (held.where("free").join(first, "run").where("id > first.id")
+            .select("id", F.col("first.id").alias("source_id"), F.explode(matches).alias("match"))
+            .groupBy("id", "source_id").agg(F.collect_set("match").alias("matches")))
+
+
 def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, start_word, end_word, source_id, source_start, source_end, equal_share) of repeated passages.
 
     Every passage of at least MIN_WORDS words that also stands in a document with a smaller id,
     with at least MIN_SHARE of the words equal; places count words from 0, ends are exclusive.
-    The source is the first document that holds the passage's seeds.  Null, empty and short
-    texts have no passages; rows without an id are left out, and rows with the same id are not
-    compared with each other.
+    The source is the first document that holds one of the passage's seeds or, if that one does
+    not hold the passage, a run of them.  Null, empty and short texts have no passages; rows
+    without an id are left out, and rows with the same id are not compared with each other.
     """
     @F.pandas_udf("at array<int>, seed array<long>, words binary")
     def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -219,34 +314,10 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     pairs = (places.join(first, "seed").where("id > source_id").groupBy("id", "source_id")
              .agg(F.collect_list(F.struct("at", "source_at")).alias("matches")))
     words = sketches.select("id", "words")
-    sides = (pairs.join(words.select(F.col("id").alias("source_id"), F.col("words").alias("source_words")), "source_id")
-             .join(words, "id"))
-
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for row in batch.itertuples():
-                a, b = np.frombuffer(row.words, "<u2"), np.frombuffer(row.source_words, "<u2")
-                matches = np.array([(m["at"], m["source_at"]) for m in row.matches], np.int64)
-                covered = np.zeros(len(a), bool)
-                left = chains(matches)[::-1]
-                while left:
-                    chain = left.pop()
-                    if covered[chain[0, 0]:chain[-1, 0] + SEED].all():
-                        continue  # within a passage that is already found
-                    if len(chain) == 1 and not promising(*chain[0].tolist(), a, b):
-                        continue
-                    start, end, other, stop, share = align(chain, a, b)
-                    if min(end - start, stop - other) >= MIN_WORDS and share >= MIN_SHARE:
-                        covered[start:end] = True
-                        rows.append((row.id, start, end, row.source_id, other, stop, share))
-                    elif share < MIN_SHARE and len(chain) > 1:  # its parts may still be passages
-                        cut = 1 + int(np.diff(chain.sum(1)).argmax())
-                        left += [chain[cut:], chain[:cut]]
-            yield pd.DataFrame(rows, columns=["id", "start_word", "end_word", "source_id", "source_start", "source_end", "equal_share"])
-
-    kind = docs.select(F.col(f"`{id}`")).schema[0].dataType.simpleString()
-    return sides.mapInPandas(find, f"id {kind}, start_word int, end_word int, source_id {kind}, source_start int, source_end int, equal_share double")
+    by_seeds = saved(_compared(pairs, words))
+    by_runs = _compared(_pairs_by_runs(by_seeds), words)
+    both = by_seeds.select("id", "source_id", *PLACES).union(by_runs.select("id", "source_id", *PLACES))
+    return both.select("id", "source_id", F.inline(F.arrays_zip(*PLACES))).select("id", *PLACES[:2], "source_id", *PLACES[2:])
 
 
 def document_shared_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -124,6 +124,19 @@ def test_changed_words_do_not_cut_passages_short(spark):
     assert len(found) == len(want)
 
 
+def test_passages_whose_seeds_have_several_first_holders(spark):
+    rng, rows, want = random.Random(21), [], {}
+    prose = lambda n: ["w%d" % rng.randrange(10**6) for _ in range(n)]
+    for i in range(0, 400, 10):  # two documents hold parts of a passage that are too short, the later two all of it
+        passage = prose(60)
+        texts = [prose(50) + passage[:34] + prose(50), passage[27:], prose(20) + passage + prose(20), passage]
+        rows += [(i + k, " ".join(text)) for k, text in enumerate(texts)]
+        want[i + 3] = (i + 2, 0, 60, 20, 80)
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {r.id: (r.source_id, r.start_word, r.end_word, r.source_start, r.source_end) for r in found}
+    assert got == want and len(found) == len(want)
+
+
 def test_a_shared_run_of_27_words_shares_a_seed():
     rng = np.random.RandomState(0)
     for _ in range(200):

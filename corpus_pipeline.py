@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Each stage takes the documents that the one before it kept, and is written as Parquet before the
-next one reads it.
+next one reads it.  All columns of the documents pass through, whatever their names; only the last
+stage adds columns, which replace those of the same names.
 """
 
 from __future__ import annotations
@@ -17,22 +18,39 @@ from tablegate.sources.tables import table_path
 MAX_BITS_PER_BYTE = 6.0  # a text that costs more under every learned language is in none of them
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """`name`, with underscores before it until the documents have no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the corpus names; those without letters go, too."""
-    found = language.identify(docs, language.learn(docs))
+    """Keep documents in a language that the corpus names; null texts and those without letters go, too.
+
+    If no document names its language, none is known and all documents go.
+    """
+    results = {"lang_pred", "score", "bits_per_byte"}
+    aside = {c: unused_name(docs, f"own_{c.lower()}") for c in docs.columns if c.lower() in results}
+    found = language.identify(docs.withColumnsRenamed(aside), language.learn(docs))
     kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("bits_per_byte") <= MAX_BITS_PER_BYTE))
-    return kept.select(*docs.columns)
+    return kept.select(*(F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of lines that an earlier document holds, and documents of which nothing is left."""
-    found = lines.remove_repeated_lines(docs)
-    return found.where("lines_removed = 0 OR trim(text) <> ''").select(
-        *(F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c for c in docs.columns))
+    """Remove passages of lines that an earlier document holds, and documents of which nothing is left.
+
+    Null and empty texts stay as they are; `n_chars`, where there is one, follows the text.
+    """
+    removed = unused_name(docs, "lines_removed")
+    found = lines.remove_repeated_lines(docs, removed=removed)
+    return found.where((F.col(removed) == 0) | (F.trim("text") != "")).select(
+        *(F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies; texts without words are one group."""
     return simhash.first_of_near_copies(docs)
 
 

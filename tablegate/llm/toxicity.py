@@ -127,8 +127,8 @@ def graded_sample(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     def counted(texts: pd.Series) -> pd.Series:
         return texts.map(features_of)
 
-    texts = saved(docs.join(picked, F.col(f"`{id}`") == F.col("_id")).select(
-        "_id", "toxic", counted(F.col(f"`{text}`")).alias("words")))
+    whole = docs.select(F.col(f"`{id}`").alias("doc"), F.col(f"`{text}`").alias("text"))
+    texts = saved(whole.join(picked, F.col("doc") == F.col("_id")).select("_id", "toxic", counted("text").alias("words")))
     size, bad = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     words = (texts.select("toxic", F.explode(F.map_keys("words")).alias("word")).groupBy("word")
              .agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).where(F.col("n") >= MIN_TEXTS))

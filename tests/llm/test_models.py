@@ -48,7 +48,8 @@ def test_severity_is_ordered_and_clean_texts_stay_clean(spark):
     text = lambda bad: " ".join(rng.choices(["sun", "rain", "wind", "snow", "hail"], k=30) + rng.choices(["vile", "foul"], k=bad))
     rows = [(i, text(bad), int(bad > 0)) for i in range(400) for bad in [rng.choice([0, 0, 0, 1, 6])]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.Severity.fit(toxicity.graded_sample(docs.drop("toxic"), docs.drop("text")))
+    clashing = docs.withColumns({"toxic": F.lit("a note"), "_id": F.lit(1), "words": F.lit(2)})
+    model = toxicity.Severity.fit(toxicity.graded_sample(clashing, docs.drop("text")))
     new = spark.createDataFrame([(0, text(0)), (1, text(1)), (2, text(6)), (3, None), (4, "")], "id int, text string")
     got = {r.id: r for r in toxicity.grade(new, model).collect()}
     assert got[0].severity < got[1].severity < got[2].severity
@@ -108,3 +109,34 @@ def test_pipeline_keeps_the_columns_until_tokens_are_added(spark):
     assert 0 < out.select("doc_id").distinct().count() <= docs.count()
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_what_the_stages_of_the_pipeline_keep(spark):
+    import corpus_pipeline
+
+    english = [f"the {a} and the {b} went to the {c} with a friend of theirs" for a, b, c in
+               zip(["cat", "queen", "baker", "doctor"], ["dog", "king", "miller", "nurse"], ["river", "castle", "market", "ward"])]
+    notice = "first line of a notice\nsecond line of it\nthird line of it"
+    rows = [(i, text, "en") for i, text in enumerate(english)] + [
+        (10, notice + "\n" + english[0].upper() + " TODAY", "en"), (11, notice, "en"), (12, notice + "\nand what only this text says", None),
+        (13, english[1], "en"), (14, None, "en"), (15, "", None), (16, "12 34 !?", "en"), (17, "\u2d63\u2d30\u10e5\u1201\u0e01\u0b95" * 9, None)]
+    own = {"score": 777.0, "Lang_Pred": "mine", "bits_per_byte": "x", "lines_removed": -1}
+    docs = spark.createDataFrame([(*r, "web", len(r[1] or ""), *own.values()) for r in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars int, "
+                                 "score double, Lang_Pred string, bits_per_byte string, lines_removed int")
+    language_, lines_, copies_, mix_, tokens_ = (stage for _, stage in corpus_pipeline.STAGES)
+    ids = lambda frame: sorted(r.doc_id for r in frame.select("doc_id").collect())
+    owned = lambda frame: {tuple(r) for r in frame.select(*own).collect()} == {tuple(own.values())}
+
+    kept = language_(spark, docs, "")
+    assert kept.columns == docs.columns and owned(kept) and ids(kept) == [0, 1, 2, 3, 10, 11, 12, 13]
+    kept = lines_(spark, docs, "")
+    assert kept.columns == docs.columns and owned(kept) and ids(kept) == [i for i, *_ in rows if i != 11]
+    assert kept.where("doc_id = 12").select("text", "n_chars").first()[:] == ("and what only this text says", 28)
+    kept = copies_(spark, docs, "")
+    assert kept.columns == docs.columns and owned(kept) and ids(kept) == [i for i, *_ in rows if i not in (13, 15)]
+    kept = mix_(spark, docs, "")
+    assert kept.columns == docs.columns and owned(kept) and set(ids(kept)) == {i for i, *_ in rows}
+    kept = tokens_(spark, docs, "")
+    assert owned(kept) and ids(kept) == [i for i, *_ in rows]
+    assert all((r.n_tokens > 0) == bool(r.text) for r in kept.collect())

@@ -36,7 +36,7 @@ MIN_WORDS = 40    # words of a passage
 MIN_SHARE = 0.8   # of the aligned words that must be equal
 DIFFERENCES = 8   # in a row that the ends of a passage may cross: as many as the shortest passage can have
 END_COSTS = 2, 4  # equal words that must make up for a difference at the ends; 4 keeps each end at MIN_SHARE
-NEAR = 48         # words around a lone seed that are searched for common words first
+NEAR = 48         # words around a match that are searched for common words first
 RUN = 5           # neighbouring seeds that are looked up together, at most
 WORD_CACHE = 500_000
 PLACES = ["start_word", "end_word", "source_start", "source_end", "equal_share"]
@@ -133,6 +133,20 @@ def _run(a: np.ndarray, b: np.ndarray) -> int:
     return n
 
 
+def can_gain(a: np.ndarray, b: np.ndarray, cost: int) -> bool:
+    """Whether aligning on from two different words can make up for the differences, judged by the next NEAR words.
+
+    e equal words make up for d differences if e > cost * d, so one run has over `cost` equal words.  Without such
+    a run nearby, only a path that leaves these words can gain.  It has e + d >= NEAR by then, and is only followed
+    while e >= cost * (d - DIFFERENCES - 1), so that (1 + cost) * e >= cost * (NEAR - DIFFERENCES - 1).
+    """
+    near, other = a[:NEAR].tolist(), b[:NEAR].tolist()
+    if (1 + cost) * sum(map(set(other).__contains__, near)) >= cost * (NEAR - DIFFERENCES - 1):
+        return True
+    runs = lambda words: zip(*(words[i:] for i in range(cost + 1)))
+    return not set(runs(near)).isdisjoint(runs(other))
+
+
 def extend(a: np.ndarray, b: np.ndarray, cost: int) -> tuple[int, int, int]:
     """Align the beginnings of two texts: words taken of each, and how many are equal.
 
@@ -142,6 +156,8 @@ def extend(a: np.ndarray, b: np.ndarray, cost: int) -> tuple[int, int, int]:
     """
     n = _run(a, b)
     best, score, paid = (n, n, n), n, 0
+    if not can_gain(a[n:], b[n:], cost):
+        return best
     reached = {0: (n, n)}  # place in a and equal words, by how far b is ahead
     while reached:
         paid += cost

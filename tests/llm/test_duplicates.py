@@ -210,3 +210,21 @@ def test_no_passage_lies_around_a_seed_without_common_words():
         assert promising or not passage
         skipped, found = skipped + (not promising), found + passage
     assert skipped > 1000 and found > 1000
+
+
+def test_ends_that_cannot_gain_are_left_out_without_loss(monkeypatch):
+    rng, ends, skipped = random.Random(17), [], 0
+    for _ in range(8000):  # few different words, so that many are equal by chance; copied with a changing share of differences
+        kinds, rate, a, b = rng.choice([4, 30, 1000]), rng.choice([0.1, 0.25, 0.35, 0.5, 1.0]), [], []
+        for _ in range(rng.randrange(120)):
+            word, change = rng.randrange(kinds), rng.randrange(3) if rng.random() < rate else None
+            a += [word] * (change != 1)
+            b += [word if change is None else rng.randrange(kinds)] * (change != 0)
+        ends.append((np.array(a, "<u2"), np.array(b, "<u2"), rng.choice(passages.END_COSTS)))
+    found = [passages.extend(*end) for end in ends]
+    for a, b, cost in ends:
+        n = passages._run(a, b)
+        skipped += not passages.can_gain(a[n:], b[n:], cost)
+    monkeypatch.setattr(passages, "can_gain", lambda *_: True)
+    assert found == [passages.extend(*end) for end in ends]
+    assert 1000 < skipped < 7000

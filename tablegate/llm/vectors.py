@@ -42,6 +42,11 @@ def _centres(points: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Between every row of both, by a matrix product: memory grows with the rows, not with their length."""
+    return np.maximum((a ** 2).sum(1)[:, None] - 2 * a @ b.T + (b ** 2).sum(1), 0.0)
+
+
 @dataclass
 class Quantiser:
     centres: np.ndarray
@@ -56,9 +61,9 @@ class Quantiser:
 
     def place(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The list of every vector, and whether it must probe each list."""
-        away = ((units[:, None] - self.centres) ** 2).sum(2)
+        away = _squared_distances(units, self.centres)
         own = away.argmin(1)
-        between = np.sqrt(((self.centres[:, None] - self.centres) ** 2).sum(2))[own]
+        between = np.sqrt(_squared_distances(self.centres[own], self.centres))
         border = (away - away[np.arange(len(own)), own, None]) / np.maximum(2 * between, 1e-12)
         return own, border <= np.sqrt(2 - 2 * COSINE) + SLACK
 

@@ -1,6 +1,7 @@
 """Near copies, repeated lines, shared passages and linked vectors on rows made up for these tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -169,6 +170,21 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert vectors.near_duplicates(found.sparkSession.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_long_clustered_vectors_probe_few_lists_in_little_memory():
+    rng = np.random.RandomState(9)
+    topics = rng.randn(400, 768)
+    data = topics[rng.randint(0, 400, 3000)] + 0.25 * rng.randn(3000, 768)
+    units = data / np.linalg.norm(data, axis=1, keepdims=True)
+    model = vectors.Quantiser(vectors._centres(units, 1024, rounds=2), np.empty(0))
+    tracemalloc.start()
+    own, probes = map(np.concatenate, zip(*(model.place(units[i:i + 256]) for i in range(0, 3000, 256))))
+    assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    tracemalloc.stop()
+    assert probes[np.arange(3000), own].all() and probes.mean() < 0.02
+    a, b = np.nonzero(units @ units.T >= vectors.COSINE)
+    assert probes[a, own[b]].all() and len(a) > 2 * len(units)
+
+
 def test_groups_stay_small_when_many_vectors_probe_a_short_list(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 50)
     frames, sizes = type(spark.range(0)), []

@@ -101,7 +101,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id: str = "vec_id",
 
     Components x count as floor(1024 * x).  Ties go to the smaller id; with k other rows or
     fewer, all are returned.  Vectors that are null or hold null or non-finite components take
-    no part; a shorter vector counts as padded with zeros.  Scores are exact up to 2**53.
+    no part; a shorter vector counts as padded with zeros.  Scores are exact up to 2**53.  A query
+    is not compared with any row that has its id.
     """
     value = F.col(f"`{vector}`")
     whole = vectors.select(F.col(f"`{id}`").cast("long").alias("id"), is_query.alias("is_query"), F.transform(

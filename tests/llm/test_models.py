@@ -22,7 +22,7 @@ def test_context_tree_costs_are_probabilities():
     trees = language.Trees.count({"a": ["abab" * 20], "b": ["cdcd" * 20]})
     size = len(trees.costs) // (1 + int(trees.context.max()))
     mass = np.exp2(-trees.costs.reshape(-1, size, 2)).sum(1)
-    assert (mass < 2).all()  # escapes give seen bytes a second chance, so a context may hold a little over one
+    assert (mass <= 1 + 1e-5).all()  # less than one where an escape leads to bytes that the longer context has seen
     assert trees.bits("abab").argmin() == 0 and trees.bits("cdcd").argmin() == 1
 
 

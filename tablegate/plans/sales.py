@@ -25,7 +25,12 @@ def clean_sales(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted lines of each file's latest delivery, copies of a line counting once."""
     contract = load_contract(spark, tables)
     latest = deliveries.latest_deliveries(standardized(spark, tables, contract))
-    return accepted(conform(latest, contract, keep=META), contract).dropDuplicates(list(META))
+    return distinct_lines(accepted(conform(latest, contract, keep=META), contract))
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Copies of a line count once.  Lines are divided first, so that only these parts are sorted, not whole scans."""
+    return lines.repartition(*META).dropDuplicates(list(META))
 
 
 def same_id(c: Column) -> Column:
@@ -76,7 +81,7 @@ def monthly_sales_revisions(spark: SparkSession, tables: str) -> DataFrame:
     """Each order month's lines and sales as known at the end of every month since its first line."""
     contract = load_contract(spark, tables)
     raw = standardized(spark, tables, contract)
-    lines = (accepted(conform(raw, contract, keep=META), contract).dropDuplicates(list(META))
+    lines = (distinct_lines(accepted(conform(raw, contract, keep=META), contract))
              .join(known_spans(raw), ["source_key", "landed_at"]))
     sums = (lines.groupBy(F.trunc("order_date", "month").alias("order_month"), "known_from", "known_until")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales")))

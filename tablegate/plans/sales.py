@@ -6,7 +6,7 @@ rule, a line loaded twice counting once.  Summaries are written as Parquet and r
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablegate.contract import load_contract
@@ -41,22 +41,46 @@ def same_id(c: Column) -> Column:
 def monthly_summary(lines: DataFrame) -> DataFrame:
     """Lines, orders, customers and sums per month, region and category, with totals named ALL."""
     keys = ["order_month", "region", "category"]
-    # One row per order and customer first, so that the four groupings repeat orders, not lines.
+    measures = ["lines", "quantity", "sales", "profit"]
+    # One row per order and customer first, so that what follows repeats orders, not lines.
     orders = (lines.groupBy(F.trunc("order_date", "month").alias("order_month"), "region", "category",
                             same_id(F.col("order_id")).alias("order_id"),
                             same_id(F.col("customer_id")).alias("customer_id"))
               .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
                    F.sum("sales").alias("sales"), F.sum("profit").alias("profit")))
-    sets = [keys, keys[:2], [keys[0], keys[2]], keys[:1]]
-    totals = orders.groupingSets([[F.col(k) for k in s] for s in sets], *keys).agg(
+    # Each id is a row of its own; the order's first one carries its sums.
+    ids = orders.select(*keys, F.inline(F.array(
+        F.struct(F.lit("orders").alias("kind"), F.col("order_id").alias("id"), *measures),
+        F.struct(F.lit("customers").alias("kind"), F.col("customer_id").alias("id"),
+                 *[F.lit(None).cast(orders.schema[m].dataType).alias(m) for m in measures]))))
+    ids = ids.groupBy(*keys, "kind", "id").agg(*[F.sum(m).alias(m) for m in measures])
+    # An id counts once in each total: in the first of its rows there.
+    same = Window.partitionBy("order_month", "kind", "id")
+    by_region, by_category = same.orderBy("region", "category"), same.orderBy("category", "region")
+
+    def first_of(name: str, w: WindowSpec) -> Column:
+        return (F.row_number().over(w) == 1) | ~F.col(name).eqNullSafe(F.lag(name).over(w))
+
+    firsts = {"_each": F.lit(True), "_region": first_of("region", by_region), "_category": first_of("category", by_category),
+              "_month": F.row_number().over(by_region) == 1}
+    counts = ids.withColumns(firsts).groupBy(*keys).agg(
+        *[F.count_if((F.col("kind") == kind) & F.col("id").isNotNull() & F.col(first)).alias(kind + first)
+          for kind in ("orders", "customers") for first in firsts], *[F.sum(m).alias(m) for m in measures])
+    # From here on there is one row for each month, region and category.
+    sets = {"_each": keys, "_region": keys[:2], "_category": [keys[0], keys[2]], "_month": keys[:1]}
+    totals = counts.groupingSets([[F.col(k) for k in s] for s in sets.values()], *keys).agg(
         F.grouping("region").alias("_all_regions"), F.grouping("category").alias("_all_categories"),
-        F.sum("lines").alias("lines"), F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"), F.sum("quantity").alias("quantity"),
-        F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
+        *[F.sum(c).alias(c) for c in counts.columns if c not in keys])
+
+    def distinct(kind: str) -> Column:
+        return (F.when(F.col("_all_regions") + F.col("_all_categories") == 2, F.col(f"{kind}_month"))
+                .when(F.col("_all_categories") == 1, F.col(f"{kind}_region"))
+                .when(F.col("_all_regions") == 1, F.col(f"{kind}_category")).otherwise(F.col(f"{kind}_each")).alias(kind))
+
     return totals.select(
         "order_month", F.when(F.col("_all_regions") == 1, TOTAL).otherwise(F.col("region")).alias("region"),
         F.when(F.col("_all_categories") == 1, TOTAL).otherwise(F.col("category")).alias("category"),
-        "lines", "orders", "customers", "quantity", "sales", "profit")
+        "lines", distinct("orders"), distinct("customers"), "quantity", "sales", "profit")
 
 
 def gold_monthly_sales(spark: SparkSession, tables: str, gold_path: str | None = None) -> DataFrame:

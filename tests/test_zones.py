@@ -131,3 +131,9 @@ def test_parts_of_a_delivery_add_up_and_replace_older_parts(spark, scratch):
     part(4, 1, [6], "accepted")  # too late
     assert held() == [(4, "accepted"), (5, "accepted")]
     assert on_disk(spark, f"{scratch}/z", "rejected").count() == 0
+
+
+def test_preview_keeps_only_the_first_lines_while_it_reads(spark):
+    plan = order_lines.split_preview(spark, tables(SCALE))._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    assert "WindowGroupLimit" not in plan  # it sorts all lines that a task reads

@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
 from oracle import rows_of_spark
+from tablegate.operators import zones
 from tablegate.operators.zones import merge_deliveries, read_zones, write_zones, zone_path
 from tablegate.plans import order_lines
 from tablegate.plans.order_lines import cleanse, judged
@@ -137,3 +139,40 @@ def test_preview_keeps_only_the_first_lines_while_it_reads(spark):
     plan = order_lines.split_preview(spark, tables(SCALE))._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "WindowGroupLimit" not in plan  # it sorts all lines that a task reads
+
+
+def small_files(spark, numbers, day, zone="accepted"):
+    """One made-up row for each of many files."""
+    rows = spark.createDataFrame([(f"f{n}", n, zone) for n in numbers], "source_key string, n int, zone string")
+    return rows.withColumn("landed_at", F.to_timestamp_ntz(F.lit(f"2020-01-0{day} 00:00:00")))
+
+
+def test_many_small_files_share_folders(spark, scratch):
+    rows = small_files(spark, range(300), 1)
+    for start in (write_zones, merge_deliveries):
+        root = f"{scratch}/{start.__name__}"
+        start(rows, root)
+        assert len([f for f in os.listdir(f"{root}/zone=accepted") if f.startswith("file=")]) <= zones.FILE_FOLDERS
+        merge_deliveries(small_files(spark, [7], 2, "rejected"), root)
+        held = read_zones(spark, root, rows.drop("zone").schema).collect()
+        assert sorted((r.n, r.zone, r.landed_at.day) for r in held) == [(n, *(("rejected", 2) if n == 7 else ("accepted", 1))) for n in range(300)]
+
+
+def test_a_crash_while_a_folder_is_replaced_loses_no_other_file(spark, scratch, monkeypatch):
+    root, rows = f"{scratch}/z", small_files(spark, range(100), 1)
+    merge_deliveries(rows, root)
+    number = spark.createDataFrame([("f7",)], "k string").select(zones.file_folder("k")).first()[0]
+
+    def crash(spark, root):
+        if os.path.exists(f"{root}/kept/_SUCCESS"):  # the old folder is gone, and the new one not yet there
+            os.rename(f"{root}/zone=accepted/file={number}", f"{scratch}/gone")
+            raise OSError("made up for this test")
+
+    monkeypatch.setattr(zones, "_put_back", crash)
+    newer = small_files(spark, [7], 2)
+    with pytest.raises(OSError):
+        merge_deliveries(newer, root)
+    monkeypatch.undo()
+    merge_deliveries(newer, root)
+    held = read_zones(spark, root, rows.drop("zone").schema).collect()
+    assert sorted((r.n, r.landed_at.day) for r in held) == [(n, 2 if n == 7 else 1) for n in range(100)]

@@ -155,3 +155,14 @@ def test_landing_stream_reports_hidden_names_and_takes_odd_ones(spark, scratch):
     assert sorted((r.source_key, r.row_id) for r in read_zones(spark, f"{scratch}/zones", schema).collect()) == [
         ("bronce/orders/c1x.csv", 4), ("bronce/orders/c[1]{x}*?.csv", 3)]
     assert sorted(r.path.split("/orders/")[1] for r in landing_stream.hidden_files(spark, root).collect()) == [".old/b.csv", "_a.csv"]
+
+
+def test_landing_batches_leave_earlier_files_where_they_are(spark, scratch):
+    contract = load_contract(spark, tables(SCALE))
+    root, zones = f"{scratch}/landing", f"{scratch}/zones"
+    accepted = lambda: {os.path.join(d, f) for d, _, names in os.walk(f"{zones}/zone=accepted") for f in names if f.endswith(".parquet")}
+    for n, name in enumerate(["f9", "f60", "f64"], 1):  # their keys have the same folder
+        put(root, f"bronce/orders/{name}.csv", [(n, 1)], 1_600_000_000)
+        before = accepted()
+        run(landing_stream.start_ingest(spark, contract, root, zones, f"{scratch}/cp"))
+        assert before < accepted()

@@ -3,6 +3,10 @@
 Each unordered pair of columns is counted once, as occurrences of value pairs; both directions
 are derived from these counts.  Rows are counted where they are read, so a value pair held by
 many rows is one partial row per task.
+
+A column in which no value occurs twice, such as a row number, would give as many value pairs as
+rows with every other column.  Its values need not be told apart: each determines one value of any
+other column, and no value of another column goes with one of them more than once.
 """
 
 from __future__ import annotations
@@ -22,6 +26,16 @@ def _exact_text(df: DataFrame, name: str) -> Column:
             else value.cast("string"))
 
 
+def columns_without_repeats(df: DataFrame, columns: Sequence[str]) -> list[int]:
+    """Positions of the columns that have present values, but none of them twice."""
+    texts = df.select(*[_exact_text(df, c).alias(f"_{i}") for i, c in enumerate(columns)])
+    names = texts.columns
+    # Estimates, a few percent off, leave out the columns that surely repeat values; the others are counted exactly.
+    about = texts.agg(*[F.struct(F.count(c).alias("n"), F.hll_sketch_estimate(F.hll_sketch_agg(c)).alias("distinct")).alias(c) for c in names]).first()
+    likely = [i for i, c in enumerate(names) if about[c].n and about[c].distinct > 0.9 * about[c].n]
+    return [i for i in likely if texts.where(F.col(names[i]).isNotNull()).groupBy(names[i]).count().where("count > 1").isEmpty()]
+
+
 def dependency_strengths(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(determinant, dependent, n, determinant_values, strength) for every ordered pair of columns.
 
@@ -29,7 +43,9 @@ def dependency_strengths(df: DataFrame, columns: Sequence[str] | None = None) ->
     that every determinant value goes with a single dependent value; NULL if there are none.
     """
     columns = list(df.columns if columns is None else columns)
-    values = df.select(F.array(*[_exact_text(df, c) for c in columns]).alias("_v"))
+    unique = columns_without_repeats(df, columns)
+    texts = [_exact_text(df, c) for c in columns]
+    values = df.select(F.array(*[F.when(t.isNotNull(), F.lit("")) if i in unique else t for i, t in enumerate(texts)]).alias("_v"))
     first = values.select("_v", F.posexplode("_v").alias("i", "a")).where("a IS NOT NULL")
     later = F.slice("_v", F.col("i") + 2, F.lit(len(columns)))
     counts = (first.select("i", "a", F.posexplode(later).alias("_k", "b")).where("b IS NOT NULL")
@@ -39,9 +55,11 @@ def dependency_strengths(df: DataFrame, columns: Sequence[str] | None = None) ->
         return F.struct(F.col(determinant).alias("x"), F.col(dependent).alias("y"), F.col(value).alias("value"), "c")
 
     by_value = (counts.select(F.inline(F.array(direction("i", "k", "a"), direction("k", "i", "b"))))
-                .groupBy("x", "y", "value").agg(F.sum("c").alias("n"), F.max("c").alias("top")))
-    found = by_value.groupBy("x", "y").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("determinant_values"),
-                                           F.sum("top").alias("top"))
+                .groupBy("x", "y", "value")
+                .agg(F.sum("c").alias("n"), F.max(F.when(F.col("y").isin(unique), F.lit(1)).otherwise(F.col("c"))).alias("top")))
+    single = F.col("x").isin(unique)  # each row has a determinant value of its own
+    found = by_value.groupBy("x", "y").agg(F.sum("n").alias("n"), F.sum(F.when(single, F.col("n")).otherwise(1)).alias("determinant_values"),
+                                           F.sum(F.when(single, F.col("n")).otherwise(F.col("top"))).alias("top"))
     pairs = [(i, k, a, b) for i, a in enumerate(columns) for k, b in enumerate(columns) if i != k]
     names = df.sparkSession.createDataFrame(pairs, "x int, y int, determinant string, dependent string")
     return names.join(found, ["x", "y"], "left").select(

@@ -51,6 +51,20 @@ def test_date(spark, text, expected):
     assert one(spark, text, lambda c: to_date(c, "M/d/yyyy")) == expected
 
 
+@pytest.mark.parametrize("fmt", ["M/d/yyyy", "dd.MM.yyyy", "yyyy-MM-dd", "d-M-yyyy"])
+def test_dates_are_read_as_by_the_date_pattern(spark, fmt):
+    sep = next(ch for ch in fmt if ch in "-/.")
+    days = [("2020", "2", "29"), ("2020", "02", "29"), ("2021", "02", "29"), ("0000", "1", "1"), ("0001", "01", "01"), ("1582", "10", "10"), ("9999", "12", "31"),
+            ("2020", "13", "1"), ("2020", "0", "5"), ("2020", "04", "31"), ("20", "4", "3"), ("12020", "4", "3"), ("2020", "4", "3T"), ("", "", "")]
+    texts = [sep.join({"y": y, "M": m, "d": d}[part[0]] for part in fmt.split(sep)) for y, m, d in days]
+    texts = [before + t + after for t in texts for before in ("", " ", "-", "+") for after in ("", " ", "\n", "\r\n", sep, "T00")]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string")
+    by_pattern = F.when(F.col("v").rlike(date_shape(fmt)), F.try_to_date("v", fmt))
+    found = rows.select("v", to_date(F.col("v"), fmt).alias("got"), by_pattern.alias("want"))
+    assert found.where("NOT got <=> want").collect() == []
+    assert found.where("got IS NOT NULL").count() >= 4
+
+
 def test_date_shape():
     assert date_shape("M/d/yyyy") == "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
     assert date_shape("yyyy-MM-dd") == "^[0-9]{4}\\-[0-9]{2}\\-[0-9]{2}$"

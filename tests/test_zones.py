@@ -176,3 +176,14 @@ def test_a_crash_while_a_folder_is_replaced_loses_no_other_file(spark, scratch,
     merge_deliveries(newer, root)
     held = read_zones(spark, root, rows.drop("zone").schema).collect()
     assert sorted((r.n, r.landed_at.day) for r in held) == [(n, 2 if n == 7 else 1) for n in range(100)]
+
+
+@pytest.mark.parametrize("job", [order_lines.cleanse_order_lines, order_lines.cleanse_order_lines_parity])
+def test_lines_are_spread_before_they_are_converted(spark, monkeypatch, job):
+    written = []
+    write = order_lines.write_zones
+    monkeypatch.setattr(order_lines, "write_zones", lambda rows, *a, **k: (written.append(rows), write(rows, *a, **k)))
+    job(spark, tables(SCALE))
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RebalancePartitions")
+    assert "RLIKE" in above and "RLIKE" not in below
